@@ -17,8 +17,12 @@ from basketry.operators import baskets, catalog, customers, lifecycle, numbering
 from basketry.plans import customers as customer_plans
 from basketry.plans import items as item_plans
 from basketry.plans import reports
-from basketry.plans.sales import simulate_sales
-from basketry.sources.tables import read_table
+from basketry.plans.dataset import DatasetSettings
+from basketry.plans.dataset import generate_dataset as build_dataset
+from basketry.plans.sales import generate_sales_in_batches, simulate_sales
+from basketry.sources import csv_io
+from basketry.sources.tables import INPUT_POSITION, new_run_dir, read_table
+from basketry.streaming import arrivals
 
 SEED = 42
 START = "2015-01-01"
@@ -28,6 +32,11 @@ REFILL_QUOTA_TOTAL = 74
 TAGGED_COLUMNS = ["product_name", "brand", "category", "gramm_g", "is_bulk", "scent", "template", "suffix", "pool"]
 
 
+FACT_BATCHES = 4
+SALES_BATCHES = 4
+ARRIVAL_RUNS = 4
+
+
 def _t(spark, base_dir, name, cols=None):
     return read_table(spark, base_dir, name, cols)
 
@@ -365,3 +374,68 @@ def catalog_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def contact_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.contact_quality_report(_t(spark, base_dir, "shoppers"))
+
+
+# Sinks, loaders and restartable runs. Outputs go to a fresh folder under the
+# session's checkpoint folder (see ``basketry.sources.tables.output_root``).
+
+def write_item_master(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = new_run_dir(spark, "item_master")
+    csv_io.write_master(_t(spark, base_dir, "product_master", csv_io.ITEM_COLUMNS), out, "product_id")
+    return csv_io.read_csv(spark, out, csv_io.ITEM_SCHEMA)
+
+
+def write_customer_master(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = new_run_dir(spark, "customer_master")
+    csv_io.write_master(_t(spark, base_dir, "shoppers", csv_io.SHOPPER_COLUMNS), out, "shopper_id")
+    return csv_io.read_csv(spark, out, csv_io.SHOPPER_SCHEMA)
+
+
+def _write_sales(spark, base_dir):
+    lines = read_table(spark, base_dir, "invoice_lines", csv_io.FACT_COLUMNS, with_position=True)
+    out = new_run_dir(spark, "sales_fact")
+    bounds = csv_io.customer_boundaries(lines, FACT_BATCHES)
+    csv_io.write_fact(lines, out, bounds, ordinal=INPUT_POSITION)
+    return out
+
+
+def write_sales_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+    return csv_io.read_csv(spark, _write_sales(spark, base_dir), csv_io.SALES_SCHEMA)
+
+
+def load_sales_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the fact as CSV, read it back typed; unparsable lines are written beside it as rejects."""
+    out = _write_sales(spark, base_dir)
+    rows, rejects = csv_io.load_sales_csv(spark, out)
+    rejects.write.mode("overwrite").parquet(out.rstrip("/") + "-rejects")
+    return rows
+
+
+def resume_sales_generation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A first call that stops after one batch, then a second call with the same arguments that completes it."""
+    out = new_run_dir(spark, "sales_run")
+    args = (_t(spark, base_dir, "shopper_profiles"), _t(spark, base_dir, "product_master"),
+            _t(spark, base_dir, "stores"), END, SEED, out, SALES_BATCHES)
+    generate_sales_in_batches(*args, max_batches=1)
+    return generate_sales_in_batches(*args)
+
+
+def incremental_fact_append(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Append the arrival log in runs split at arrival-time quantiles, then one open run for the rest."""
+    lines = _t(spark, base_dir, "invoice_lines")
+    out = new_run_dir(spark, "fact_append")
+    for bound in arrivals.arrival_bounds(lines, ARRIVAL_RUNS):
+        arrivals.append_arrivals(lines, out, bound)
+    arrivals.append_arrivals(lines, out)
+    return arrivals.appended_fact(spark, out, lines.schema)
+
+
+def generate_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = new_run_dir(spark, "dataset")
+    tables = build_dataset(
+        spark, _t(spark, base_dir, "catalog_variants"), _t(spark, base_dir, "price_ranges"),
+        _t(spark, base_dir, "brand_multipliers"), _t(spark, base_dir, "contact_words"),
+        _t(spark, base_dir, "profile_menus"), _t(spark, base_dir, "stores"), out,
+        DatasetSettings(date_from=START, date_till=END, seed=SEED,
+                        item_counts={**SAMPLE_COUNTS, "refill": REFILL_QUOTA_TOTAL}))
+    return tables["sales"]
