@@ -40,3 +40,13 @@ def weighted_position(weights, u) -> Column:
     first = F.array_position(F.transform(prefix, lambda s: s >= target), F.lit(True))
     pos = F.when(first > 0, first).otherwise(F.size(w))
     return F.when((F.size(w) > 0) & (total > 0), pos.cast("int"))
+
+
+def count_up(lo, hi) -> Column:
+    """The integers lo..hi as an array, empty when hi < lo.
+
+    Spark's ``sequence`` counts down when hi < lo (``sequence(1, 0)`` is
+    ``[1, 0]``), which would invent elements for an empty range.
+    """
+    lo, hi = _c(lo), _c(hi)
+    return F.when(hi >= lo, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.functions.arrays import count_up
 from basketry.functions.dates import as_date, month_index
 from basketry.functions.joins import lookup
 from basketry.operators.catalog import CATEGORY_CODES, strip_ws
@@ -186,8 +187,8 @@ def retention_cohorts(shoppers: DataFrame, lines: DataFrame, end) -> DataFrame:
         F.col("shopper_id").alias("customer_id"), F.trunc("signup_date", "month").alias("cohort_month"))
     sizes = members.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
     last = month_index(end)
-    grid = sizes.withColumn("month_offset", F.explode(F.sequence(
-        F.lit(0), F.greatest(last - month_index("cohort_month"), F.lit(-1)))))
+    grid = sizes.withColumn("month_offset", F.explode(count_up(
+        F.lit(0), (last - month_index("cohort_month")).cast("int"))))
     months = lines.select("customer_id", F.trunc("invoice_date", "month").alias("m")).distinct()
     active = months.join(members, "customer_id").withColumn(
         "month_offset", (month_index("m") - month_index("cohort_month")).cast("int")) \
