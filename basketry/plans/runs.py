@@ -16,7 +16,7 @@ from basketry.functions.draws import pick_index, uniform
 from basketry.operators import baskets, catalog, customers, lifecycle, numbering, pricing, profiles, sampling
 from basketry.plans import customers as customer_plans
 from basketry.plans import items as item_plans
-from basketry.plans import reports
+from basketry.plans import models, reports
 from basketry.plans.dataset import DatasetSettings
 from basketry.plans.dataset import generate_dataset as build_dataset
 from basketry.plans.sales import generate_sales_in_batches, simulate_sales
@@ -439,3 +439,18 @@ def generate_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
         DatasetSettings(date_from=START, date_till=END, seed=SEED,
                         item_counts={**SAMPLE_COUNTS, "refill": REFILL_QUOTA_TOTAL}))
     return tables["sales"]
+
+
+# Models over the delivered fact.
+
+def churn_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    scores, _ = models.churn_model(_t(spark, base_dir, "invoice_lines", ["customer_id", "invoice_id", "invoice_date"]),
+                                   _t(spark, base_dir, "shoppers", ["shopper_id", "signup_date"]), END, SEED)
+    return scores
+
+
+def customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.customer_segments(
+        _t(spark, base_dir, "invoice_lines", ["customer_id", "invoice_id", "invoice_date", "product_id"]),
+        _t(spark, base_dir, "shoppers", ["shopper_id", "signup_date"]),
+        _t(spark, base_dir, "product_master", ["product_id", "category"]), END, SEED)
