@@ -30,17 +30,20 @@ def assign_profiles(shoppers: DataFrame, menus: DataFrame, seed: int, key: str =
                     stop_invoices_on_lost_day: bool = True) -> DataFrame:
     """One uniformly drawn option per menu parameter for every shopper, plus two constants."""
     options = menus.select("param", "option_idx", "option_values").distinct()
-    sizes = lookup(options.groupBy("param").agg(F.count(F.lit(1)).alias("_n")))
+    # One size per menu parameter (a handful of rows), fetched once and used as literals.
+    sizes = {r["param"]: int(r["_n"]) for r in options.groupBy("param").agg(F.count(F.lit(1)).alias("_n")).collect()}
+    missing = [p for p in ARRAY_PARAMS + SCALAR_PARAMS if not sizes.get(p)]
+    if missing:
+        raise ValueError(f"profile menus have no options for {', '.join(missing)}")
     df = shoppers.select(F.col(key).alias("shopper_id"), F.col(start_col).alias("start_date"))
     for param in ARRAY_PARAMS + SCALAR_PARAMS:
-        n = sizes.where(F.col("param") == param).select(F.col("_n").alias(f"_n_{param}"))
         table = lookup(options.where(F.col("param") == param).select(
             F.col("option_idx").alias(f"_i_{param}"), F.col("option_values").alias(f"_v_{param}")))
-        df = df.crossJoin(n).withColumn(
-            f"_d_{param}", pick_index(uniform(seed, f"profile_{param}", F.col("shopper_id")), f"_n_{param}"))
+        df = df.withColumn(
+            f"_d_{param}", pick_index(uniform(seed, f"profile_{param}", F.col("shopper_id")), F.lit(sizes[param])))
         df = df.join(table, F.col(f"_d_{param}") == F.col(f"_i_{param}"), "left")
         value = F.col(f"_v_{param}") if param in ARRAY_PARAMS else F.element_at(F.col(f"_v_{param}"), 1)
-        df = df.withColumn(param, value).drop(f"_n_{param}", f"_d_{param}", f"_i_{param}", f"_v_{param}")
+        df = df.withColumn(param, value).drop(f"_d_{param}", f"_i_{param}", f"_v_{param}")
     return df.select(
         "shopper_id", F.col("start_date").cast("date").alias("start_date"),
         "p_buy_by_year", "p_close_day", "p_invoice_by_nth", "p_device_by_nth", "refill_count_probs",

@@ -67,9 +67,20 @@ def basket_composition(lines: DataFrame, products: DataFrame) -> DataFrame:
     per_invoice = _categorized(distinct, products).groupBy("invoice_id").agg(*_category_counts())
     shape = list(CATEGORY_COUNTS.values()) + ["unknown_products"]
     shapes = per_invoice.groupBy(*shape).agg(F.count(F.lit(1)).alias("invoices"))
-    total = per_invoice.agg(F.count(F.lit(1)).alias("_all"))
-    return shapes.crossJoin(total).select(
-        *shape, "invoices", (F.col("invoices") / F.col("_all")).alias("share"))
+    # One row per distinct shape (a few hundred at most), so the total is a window over that small table.
+    total = F.sum("invoices").over(Window.partitionBy())
+    return shapes.select(*shape, "invoices", (F.col("invoices") / total).alias("share"))
+
+
+def repeated_rows(df: DataFrame, copies: str, total: str) -> DataFrame:
+    """One row: rows beyond the first copy of each distinct row, and all rows.
+
+    Equal rows are counted per distinct value with partial aggregation, so a
+    value repeated many times costs one row per task before the shuffle.
+    """
+    per_value = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return per_value.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias(copies),
+                         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias(total))
 
 
 INTEGRITY_RULES = ["unknown_customer", "unknown_product", "unknown_store", "before_signup", "after_end",
@@ -133,15 +144,12 @@ def dataset_integrity_report(lines: DataFrame, shoppers: DataFrame, products: Da
     counts = df.select(*[F.coalesce(c, F.lit(False)).alias(k) for k, c in flags.items()]).agg(
         F.count(F.lit(1)).alias("_checked"),
         *[F.sum(F.col(k).cast("bigint")).alias(k) for k in flags])
-    repeated = lines.agg(F.count(F.lit(1)).alias("_all")).crossJoin(
-        lines.distinct().agg(F.count(F.lit(1)).alias("_distinct")))
-    joined = counts.crossJoin(repeated)
     stacked = F.array(*[F.struct(F.lit(k).alias("rule"), F.coalesce(F.col(k), F.lit(0)).cast("bigint")
-                                 .alias("violations")) for k in flags],
-                      F.struct(F.lit("repeated_rows").alias("rule"),
-                               (F.col("_all") - F.col("_distinct")).cast("bigint").alias("violations")))
-    report = joined.select(F.explode(stacked).alias("r"), F.col("_checked").alias("checked")) \
+                                 .alias("violations")) for k in flags])
+    per_rule = counts.select(F.explode(stacked).alias("r"), F.col("_checked").alias("checked")) \
         .select("r.rule", "r.violations", F.coalesce("checked", F.lit(0)).cast("bigint").alias("checked"))
+    report = per_rule.unionByName(repeated_rows(lines, "violations", "checked").select(
+        F.lit("repeated_rows").alias("rule"), "violations", "checked"))
     if blocking:
         hit = report.where(F.col("rule").isin(*blocking) & (F.col("violations") > 0)).collect()
         if hit:
@@ -219,14 +227,12 @@ def catalog_quality_report(catalog: DataFrame) -> DataFrame:
     }
     counts = df.select(*[F.coalesce(c, F.lit(False)).alias(k) for k, c in flags.items()]).agg(
         F.count(F.lit(1)).alias("_total"), *[F.sum(F.col(k).cast("bigint")).alias(k) for k in flags])
-    distinct = catalog.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
-    both = counts.crossJoin(distinct)
     stacked = F.array(*[F.struct(F.lit(k).alias("rule"), F.coalesce(F.col(k), F.lit(0)).cast("bigint").alias("rows"))
-                        for k in flags],
-                      F.struct(F.lit("repeated_rows").alias("rule"),
-                               (F.col("_total") - F.col("_distinct")).cast("bigint").alias("rows")))
-    return both.select(F.explode(stacked).alias("r"), F.col("_total").alias("total")) \
+                        for k in flags])
+    per_rule = counts.select(F.explode(stacked).alias("r"), F.col("_total").alias("total")) \
         .select("r.rule", "r.rows", F.col("total").cast("bigint"))
+    return per_rule.unionByName(repeated_rows(catalog, "rows", "total").select(
+        F.lit("repeated_rows").alias("rule"), "rows", "total"))
 
 
 def contact_quality_report(shoppers: DataFrame) -> DataFrame:
