@@ -95,6 +95,36 @@ def _invoice_number(invoice_id="invoice_id") -> F.Column:
     return F.expr(f"try_cast(substring_index({invoice_id}, '-', -1) AS BIGINT)")
 
 
+def seq_gap_customers(lines: DataFrame) -> DataFrame:
+    """Per customer: line count and whether its invoice numbers are not 1..k in date order.
+
+    An invoice's number is the integer after the last '-' of its id and its
+    date the earliest of its lines. Numbers are 1..k exactly when none is
+    missing, none repeats, the smallest is 1 and the largest is k; dates then
+    must never fall from number n - 1 to n, which an equi-join on
+    (customer, n) checks. All steps are aggregations with partial
+    aggregation or joins on (customer, number), so a customer with a huge
+    history is spread over many tasks.
+    """
+    per_inv = lines.groupBy("customer_id", "invoice_id").agg(
+        F.count(F.lit(1)).alias("_lines"), F.min("invoice_date").alias("_d")).withColumn("_num", _invoice_number())
+    per_num = per_inv.groupBy("customer_id", "_num").agg(
+        F.count(F.lit(1)).alias("_invoices"), F.sum("_lines").alias("_lines"),
+        F.min("_d").alias("_min_d"), F.max("_d").alias("_max_d"))
+    prev = per_num.where(F.col("_num").isNotNull()).select(
+        "customer_id", (F.col("_num") + 1).alias("_num"), F.col("_max_d").alias("_prev_max_d"))
+    falling = per_num.join(prev, ["customer_id", "_num"]).where(F.col("_min_d") < F.col("_prev_max_d")) \
+        .groupBy("customer_id").agg(F.lit(True).alias("_falling"))
+    per_customer = per_num.groupBy("customer_id").agg(
+        F.sum("_invoices").alias("_k"), F.sum("_lines").alias("lines"),
+        F.max(F.col("_num").isNull()).alias("_has_null"), F.max("_invoices").alias("_max_dup"),
+        F.min("_num").alias("_min_num"), F.max("_num").alias("_max_num"))
+    out = per_customer.join(falling, "customer_id", "left")
+    gap = (F.col("_has_null") | (F.col("_max_dup") > 1) | (F.col("_min_num") != 1)
+           | (F.col("_max_num") != F.col("_k")) | F.coalesce(F.col("_falling"), F.lit(False)))
+    return out.select("customer_id", F.col("lines").cast("bigint"), F.coalesce(gap, F.lit(True)).alias("gap"))
+
+
 def dataset_integrity_report(lines: DataFrame, shoppers: DataFrame, products: DataFrame, stores: DataFrame,
                              end, blocking: list[str] | None = None) -> DataFrame:
     """Violations per rule over the line rows, zero counts included.
@@ -108,26 +138,10 @@ def dataset_integrity_report(lines: DataFrame, shoppers: DataFrame, products: Da
     st = lookup(stores.select("store_id", F.lit(True).alias("_known_s")))
     df = lines.join(shop, "customer_id", "left").join(prod, "product_id", "left").join(st, "store_id", "left")
 
-    w_inv = Window.partitionBy("invoice_id")
-    mixed = ((F.min("customer_id").over(w_inv) != F.max("customer_id").over(w_inv))
-             | (F.min("invoice_date").over(w_inv) != F.max("invoice_date").over(w_inv))
-             | (F.min(F.coalesce("store_id", F.lit(-1))).over(w_inv)
-                != F.max(F.coalesce("store_id", F.lit(-1))).over(w_inv)))
     prefix = F.concat(F.col("customer_id").cast("string"), F.lit("-"),
                       F.date_format("invoice_date", "yyyyMMdd"), F.lit("-"))
     tail = F.substring(F.col("invoice_id"), F.length(prefix) + 1, 1 << 20)
-    id_ok = F.col("invoice_id").startswith(prefix) & tail.rlike("^[0-9]{6,}$")
-
-    # Customers whose invoice numbers are not 1..k with dates never falling.
-    inv = lines.groupBy("customer_id", "invoice_id").agg(F.min("invoice_date").alias("d")) \
-        .withColumn("n", _invoice_number())
-    w_c = Window.partitionBy("customer_id").orderBy(F.col("n").asc_nulls_last(), "invoice_id")
-    inv = inv.withColumn("_rank", F.row_number().over(w_c)) \
-        .withColumn("_prev_d", F.lag("d").over(w_c))
-    bad_seq = inv.groupBy("customer_id").agg(
-        F.max(F.when(F.col("n").isNull() | (F.col("n") != F.col("_rank"))
-                     | (F.col("d") < F.col("_prev_d")), 1).otherwise(0)).alias("_gap"))
-    df = df.join(bad_seq, "customer_id", "left")
+    id_ok = F.col("invoice_id").startswith(prefix) & tail.rlike("^[0-9]{6,}\\z")
 
     flags = {
         "unknown_customer": F.col("_known_c").isNull(),
@@ -138,8 +152,6 @@ def dataset_integrity_report(lines: DataFrame, shoppers: DataFrame, products: Da
         "bad_quantity": F.col("quantity") != 1,
         "bad_revenue": F.col("revenue").isNull() | (F.col("revenue") != 0.0),
         "id_mismatch": ~id_ok,
-        "mixed_invoice": mixed,
-        "seq_gap": F.col("_gap") == 1,
     }
     counts = df.select(*[F.coalesce(c, F.lit(False)).alias(k) for k, c in flags.items()]).agg(
         F.count(F.lit(1)).alias("_checked"),
@@ -148,8 +160,26 @@ def dataset_integrity_report(lines: DataFrame, shoppers: DataFrame, products: Da
                                  .alias("violations")) for k in flags])
     per_rule = counts.select(F.explode(stacked).alias("r"), F.col("_checked").alias("checked")) \
         .select("r.rule", "r.violations", F.coalesce("checked", F.lit(0)).cast("bigint").alias("checked"))
-    report = per_rule.unionByName(repeated_rows(lines, "violations", "checked").select(
-        F.lit("repeated_rows").alias("rule"), "violations", "checked"))
+
+    # Invoice- and customer-level rules are decided on per-invoice and
+    # per-customer aggregates that carry their line counts, so no per-key
+    # window sorts a customer's history and nothing is joined back to the lines.
+    store = F.coalesce("store_id", F.lit(-1))
+    per_invoice = lines.groupBy("invoice_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        ((F.min("customer_id") != F.max("customer_id")) | (F.min("invoice_date") != F.max("invoice_date"))
+         | (F.min(store) != F.max(store))).alias("_mixed"))
+    mixed = per_invoice.agg(
+        F.lit("mixed_invoice").alias("rule"),
+        F.coalesce(F.sum(F.when(F.col("_mixed"), F.col("_n"))), F.lit(0)).cast("bigint").alias("violations"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("checked"))
+    gaps = seq_gap_customers(lines).agg(
+        F.lit("seq_gap").alias("rule"),
+        F.coalesce(F.sum(F.when(F.col("gap"), F.col("lines"))), F.lit(0)).cast("bigint").alias("violations"),
+        F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("checked"))
+    report = per_rule.unionByName(mixed).unionByName(gaps).unionByName(
+        repeated_rows(lines, "violations", "checked").select(F.lit("repeated_rows").alias("rule"),
+                                                             "violations", "checked"))
     if blocking:
         hit = report.where(F.col("rule").isin(*blocking) & (F.col("violations") > 0)).collect()
         if hit:

@@ -39,6 +39,11 @@ def scratch_dir(tmp_path):
     return str(tmp_path)
 
 
-def multiset(df):
+def rows_as_bag(df):
     """Rows as a sorted list of tuples, for bag comparison."""
     return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
+@pytest.fixture(scope="session")
+def multiset():
+    return rows_as_bag

@@ -4,7 +4,6 @@ import datetime as dt
 import glob
 import os
 
-from conftest import multiset
 from pyspark.sql import functions as F
 
 from basketry.sources import csv_io
@@ -44,7 +43,7 @@ def data_lines(folder):
     return out
 
 
-def test_master_round_trip_keeps_values_and_key_order(spark, scratch_dir):
+def test_master_round_trip_keeps_values_and_key_order(spark, scratch_dir, multiset):
     df = spark.createDataFrame(SHOPPERS, csv_io.SHOPPER_SCHEMA)
     out = os.path.join(scratch_dir, "shoppers")
     csv_io.write_master(df, out, "shopper_id")
@@ -58,7 +57,7 @@ def test_master_round_trip_keeps_values_and_key_order(spark, scratch_dir):
     assert ',"",' in text and '2021-05-06T07:08:09.123456Z' in text and " Ann " in text
 
 
-def test_master_overwrites(spark, scratch_dir):
+def test_master_overwrites(spark, scratch_dir, multiset):
     out = os.path.join(scratch_dir, "items")
     first = spark.createDataFrame([(1, "a", "b", "REFILL", 30, 1.5)], csv_io.ITEM_SCHEMA)
     second = spark.createDataFrame([(2, "c", "d", "DEVICE", None, 9.0)], csv_io.ITEM_SCHEMA)
@@ -67,7 +66,7 @@ def test_master_overwrites(spark, scratch_dir):
     assert multiset(csv_io.read_csv(spark, out, csv_io.ITEM_SCHEMA)) == multiset(second)
 
 
-def test_fact_batches_append_and_group_customers(spark, scratch_dir):
+def test_fact_batches_append_and_group_customers(spark, scratch_dir, multiset):
     lines = lines_frame(spark).withColumn("_pos", F.monotonically_increasing_id())
     out = os.path.join(scratch_dir, "fact")
     csv_io.write_fact(lines_frame(spark), out, [2])  # an earlier run that must be replaced
@@ -90,7 +89,7 @@ def test_empty_fact_leaves_header(spark, scratch_dir):
     assert csv_io.read_csv(spark, out, csv_io.SALES_SCHEMA).count() == 0
 
 
-def test_load_sales_csv_sets_aside_bad_lines(spark, scratch_dir):
+def test_load_sales_csv_sets_aside_bad_lines(spark, scratch_dir, multiset):
     out = os.path.join(scratch_dir, "fact")
     csv_io.write_fact(lines_frame(spark), out)
     rows, rejects = csv_io.load_sales_csv(spark, out)
@@ -121,7 +120,7 @@ def test_commit_record_hides_unrecorded_units(spark, scratch_dir):
     assert sorted(r.id for r in record.read("id bigint").collect()) == [0, 1, 2]
 
 
-def test_arrivals_land_exactly_once_across_runs_and_restarts(spark, scratch_dir):
+def test_arrivals_land_exactly_once_across_runs_and_restarts(spark, scratch_dir, multiset):
     lines = lines_frame(spark)
     out = os.path.join(scratch_dir, "append")
     bound = int(dt.datetime(2020, 1, 3, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
