@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.functions.joins import lookup
+
 UNIVERSE_COLUMNS = ["product_name", "brand", "category", "gramm_g", "is_bulk"]
 # The four category codes the pools are built from, and their pool names.
 NON_REFILL_POOLS = {"DEVICE": "device", "ACCESSORY": "accessory", "SPARE_PART": "spare_part"}
@@ -21,8 +23,7 @@ def expand_variants(catalog: DataFrame) -> DataFrame:
 
     Attribute lists are taken from the catalog as written, NULLs ignored:
     brands, templates per code, scents, and grams of regular refills. Each list
-    is a distinct projection, so the only large relation is the brand list; the
-    attribute tables are small vocabularies that the optimizer broadcasts.
+    is a distinct projection, so the only large relation is the brand list.
     """
     brands = catalog.select("brand").where(F.col("brand").isNotNull()).distinct()
     templates = (catalog.where(F.col("category").isin(*NON_REFILL_POOLS))
@@ -31,8 +32,11 @@ def expand_variants(catalog: DataFrame) -> DataFrame:
     scents = catalog.select("scent").where(F.col("scent").isNotNull()).distinct()
     sizes = (catalog.where((F.col("category") == "REFILL") & ~F.col("is_bulk"))
              .where(F.col("gramm_g").isNotNull()).select("gramm_g").distinct())
-    refill_attrs = scents.crossJoin(sizes)
-    fixed = brands.crossJoin(templates).select(
+    # The variant grid is the product of the brand list with the attribute
+    # vocabularies. Those are size-checked broadcasts, so each task pairs its
+    # share of brands with them locally and no side is shuffled.
+    refill_attrs = lookup(lookup(scents).crossJoin(lookup(sizes)))
+    fixed = brands.crossJoin(lookup(templates)).select(
         F.concat_ws(" ", "brand", "template").alias("product_name"),
         "brand", "category",
         F.lit(None).cast("int").alias("gramm_g"),

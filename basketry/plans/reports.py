@@ -63,7 +63,10 @@ def invoice_headers(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def basket_composition(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Invoices per basket shape (category counts), exact repeated rows counted once."""
-    distinct = lines.distinct()
+    # Hashing the lines by invoice once serves both the removal of exact
+    # repeats (every copy of a row has the same invoice) and the per-invoice
+    # counts, so the line table is shuffled a single time.
+    distinct = lines.repartition("invoice_id").distinct()
     per_invoice = _categorized(distinct, products).groupBy("invoice_id").agg(*_category_counts())
     shape = list(CATEGORY_COUNTS.values()) + ["unknown_products"]
     shapes = per_invoice.groupBy(*shape).agg(F.count(F.lit(1)).alias("invoices"))
