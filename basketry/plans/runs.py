@@ -431,12 +431,14 @@ def incremental_fact_append(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def generate_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole run, with as many customers as the shoppers table has rows, so it grows with the input."""
+    n = _t(spark, base_dir, "shoppers", ["shopper_id"]).count()
     out = new_run_dir(spark, "dataset")
     tables = build_dataset(
         spark, _t(spark, base_dir, "catalog_variants"), _t(spark, base_dir, "price_ranges"),
         _t(spark, base_dir, "brand_multipliers"), _t(spark, base_dir, "contact_words"),
         _t(spark, base_dir, "profile_menus"), _t(spark, base_dir, "stores"), out,
-        DatasetSettings(date_from=START, date_till=END, seed=SEED,
+        DatasetSettings(n_customers=n, date_from=START, date_till=END, seed=SEED,
                         item_counts={**SAMPLE_COUNTS, "refill": REFILL_QUOTA_TOTAL}))
     return tables["sales"]
 
