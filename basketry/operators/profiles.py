@@ -81,13 +81,24 @@ def load_shopper_profiles(raw: DataFrame, end) -> tuple[DataFrame, DataFrame]:
     Exact repeated rows count once; a shopper with two different remaining
     rows is quarantined as ``conflict``; rows breaking a validation rule are
     quarantined with the rule. Valid rows get start_date parsed to a date.
+
+    The feed is deduplicated once and then summarised per shopper (row count,
+    broken rules, the row itself); both steps aggregate map-side first, so
+    a shopper repeated many times costs one row per task. Valid profiles and
+    the quarantine are two projections of that one summary.
     """
     rows = raw.select(*PROFILE_COLUMNS).distinct()
-    per_id = rows.groupBy("shopper_id").agg(F.count(F.lit(1)).alias("_rows"))
-    conflicts = per_id.where(F.col("_rows") > 1).select("shopper_id", F.lit("conflict").alias("rule"))
-    failing = validate_profiles(rows, end)
-    quarantine = conflicts.unionByName(failing).distinct()
-    blocked = quarantine.select("shopper_id").distinct()
-    valid = rows.join(blocked, "shopper_id", "left_anti").withColumn(
+    start = F.col("start_date")
+    start_text = start if dict(raw.dtypes)["start_date"] == "string" else start.cast("string")
+    # One flag per rule keeps the per-shopper state fixed in size however many rows a shopper has.
+    per_id = rows.withColumn("_rules", broken_rules(start_text, end)).groupBy("shopper_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.max(F.array_contains("_rules", F.lit(rule))).alias(f"_{rule}") for rule in RULES],
+        F.first(F.struct(*[c for c in PROFILE_COLUMNS if c != "shopper_id"])).alias("_row"))
+    flags = [F.when(F.col("_rows") > 1, F.lit("conflict"))] + [
+        F.when(F.col(f"_{rule}"), F.lit(rule)) for rule in RULES]
+    summary = per_id.withColumn("_rules", F.array_compact(F.array(*flags)))
+    quarantine = summary.select("shopper_id", F.explode("_rules").alias("rule"))
+    valid = summary.where(F.size("_rules") == 0).select("shopper_id", "_row.*").withColumn(
         "start_date", parse_iso_date(F.col("start_date")))
     return valid.select(*PROFILE_COLUMNS), quarantine
