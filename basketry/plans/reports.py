@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.arrays import count_up
-from basketry.functions.dates import as_date, month_index
+from basketry.functions.dates import as_date, month_index, tenure_year
 from basketry.functions.joins import lookup
 from basketry.operators.catalog import CATEGORY_CODES, strip_ws
 from basketry.operators.lifecycle import expected_activity
@@ -307,3 +307,63 @@ def activity_parity_check(valid_profiles: DataFrame, lines: DataFrame, end) -> D
         "observed_invoices", F.coalesce("observed_invoices", F.lit(0)).cast("bigint"))
     ratio = F.when(F.col("expected_invoices") != 0, F.col("observed_invoices") / F.col("expected_invoices"))
     return out.select("shopper_id", "expected_invoices", "observed_invoices", ratio.alias("ratio"))
+
+
+def invoices_by_tenure_year(valid_profiles: DataFrame, lines: DataFrame) -> DataFrame:
+    """Invoices, buyers and lines per tenure year of the shoppers with a valid profile.
+
+    An invoice is a distinct (customer, invoice_id) dated by its earliest
+    line; its tenure year counts calendar months from the month of the
+    shopper's start date, floor-divided by 12 (negative before the start).
+    This is the first check of a history against the yearly buy schedule.
+    """
+    starts = valid_profiles.select(F.col("shopper_id").alias("customer_id"), "start_date")
+    inv = lines.groupBy("customer_id", "invoice_id").agg(
+        F.min("invoice_date").alias("invoice_date"), F.count(F.lit(1)).alias("_lines"))
+    inv = inv.join(starts, "customer_id").withColumn(
+        "tenure_year", tenure_year(F.col("start_date"), F.col("invoice_date")))
+    out = inv.groupBy("tenure_year").agg(
+        F.count(F.lit(1)).alias("invoices"), F.countDistinct("customer_id").alias("buyers"),
+        F.sum("_lines").cast("bigint").alias("lines"))
+    return out.select("tenure_year", "invoices", "buyers", "lines",
+                      (F.col("invoices") / F.col("buyers")).alias("invoices_per_buyer"))
+
+
+def monthly_list_value_by_category(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Per calendar month and product category: lines, units, returns and list value.
+
+    List value is quantity x unit price over lines with a known product (the
+    fact carries no priced revenue); lines of unknown products form their own
+    group with a NULL category and a list value of 0.0.
+    """
+    prices = lookup(products.select("product_id", "category", "unit_price"))
+    df = lines.join(prices, "product_id", "left").withColumn("month", F.trunc("invoice_date", "month"))
+    return df.groupBy("month", "category").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("bigint").alias("units"),
+        F.sum(F.when(F.col("quantity") < 0, 1).otherwise(0)).cast("bigint").alias("returns"),
+        F.coalesce(F.sum(F.col("quantity") * F.col("unit_price")), F.lit(0.0)).alias("list_value"))
+
+
+def device_ownership_curve(valid_profiles: DataFrame, lines: DataFrame, products: DataFrame, end) -> DataFrame:
+    """Share of shoppers owning 0, 1, 2, ... devices at the end of each tenure year.
+
+    Shoppers are those with a valid profile; each is followed from tenure
+    year 0 to the tenure year of ``end``. Devices owned at the end of year y
+    are the shopper's DEVICE lines dated in year y or earlier. The grid has
+    one row per shopper and year, so it is bounded by the span in years.
+    """
+    end = as_date(end)
+    devices = lookup(products.where(F.col("category") == "DEVICE").select("product_id"))
+    starts = valid_profiles.select(F.col("shopper_id").alias("customer_id"), "start_date")
+    bought = lines.join(devices, "product_id").join(starts, "customer_id").withColumn(
+        "tenure_year", F.greatest(tenure_year(F.col("start_date"), F.col("invoice_date")), F.lit(0)))
+    per_year = bought.groupBy("customer_id", "tenure_year").agg(F.count(F.lit(1)).alias("_bought"))
+    grid = starts.where(F.col("start_date") <= end).select(
+        "customer_id", F.explode(F.sequence(F.lit(0), tenure_year(F.col("start_date"), end))).alias("tenure_year"))
+    running = Window.partitionBy("customer_id").orderBy("tenure_year").rowsBetween(Window.unboundedPreceding, 0)
+    owned = grid.join(per_year, ["customer_id", "tenure_year"], "left").withColumn(
+        "devices_owned", F.coalesce(F.sum("_bought").over(running), F.lit(0)).cast("int"))
+    counts = owned.groupBy("tenure_year", "devices_owned").agg(F.count(F.lit(1)).alias("shoppers"))
+    # One row per (year, devices owned): a handful per year, so the yearly total is a small window.
+    total = F.sum("shoppers").over(Window.partitionBy("tenure_year"))
+    return counts.select("tenure_year", "devices_owned", "shoppers", (F.col("shoppers") / total).alias("share"))

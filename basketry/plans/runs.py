@@ -368,6 +368,23 @@ def retention_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
                                      _t(spark, base_dir, "invoice_lines", ["customer_id", "invoice_date"]), END)
 
 
+def invoices_by_tenure_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.invoices_by_tenure_year(
+        _valid_profiles(spark, base_dir), _t(spark, base_dir, "invoice_lines", ["customer_id", "invoice_id", "invoice_date"]))
+
+
+def monthly_list_value_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.monthly_list_value_by_category(
+        _t(spark, base_dir, "invoice_lines", ["invoice_date", "product_id", "quantity"]),
+        _t(spark, base_dir, "product_master"))
+
+
+def device_ownership_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.device_ownership_curve(
+        _valid_profiles(spark, base_dir), _t(spark, base_dir, "invoice_lines", ["customer_id", "invoice_date", "product_id"]),
+        _t(spark, base_dir, "product_master", ["product_id", "category"]), END)
+
+
 def catalog_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.catalog_quality_report(_t(spark, base_dir, "catalog_variants"))
 
