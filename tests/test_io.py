@@ -83,6 +83,25 @@ def test_fact_batches_append_and_group_customers(spark, scratch_dir, multiset):
     assert five == ["5-20191231-000001", "5-20200101-000002", "5-20200101-000002"]
 
 
+def test_hot_customer_spans_adjacent_files_in_order(spark, scratch_dir):
+    # Made-up history: customer 4 holds most lines, next to two small customers.
+    rows = [(f"4-20200101-{k:06d}", 4, dt.date(2020, 1, 1), 10 + j, 1, 0.0, 7, dt.datetime(2020, 1, 2))
+            for k in range(1, 201) for j in range(2)]
+    rows += [("2-20200101-000001", 2, dt.date(2020, 1, 1), 1, 1, 0.0, 7, dt.datetime(2020, 1, 2)),
+             ("8-20200101-000001", 8, dt.date(2020, 1, 1), 1, 1, 0.0, 7, dt.datetime(2020, 1, 2))]
+    lines = spark.createDataFrame(rows, LINES_SCHEMA).withColumn("_pos", F.monotonically_increasing_id())
+    out = os.path.join(scratch_dir, "hot")
+    csv_io.write_fact(lines, out, ordinal="_pos", partitions=4)
+    files = [f[1:] for f in data_lines(out) if len(f) > 1]
+    assert sum(1 for f in files if any(line.split(",")[1] == "4" for line in f)) > 1
+    in_order = [line.split(",") for f in files for line in f]
+    customers = [r[1] for r in in_order]
+    assert customers == sorted(customers, key=customers.index)
+    numbers = [int(r[0].rsplit("-", 1)[1]) for r in in_order if r[1] == "4"]
+    assert numbers == sorted(numbers) and len(numbers) == 400
+    assert [r[3] for r in in_order if r[1] == "4"][:4] == ["10", "11", "10", "11"]
+
+
 def test_empty_fact_leaves_header(spark, scratch_dir):
     out = os.path.join(scratch_dir, "empty")
     csv_io.write_fact(lines_frame(spark).where("false"), out)
