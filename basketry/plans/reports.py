@@ -248,7 +248,9 @@ CATALOG_RULES = ["unknown_category", "refill_without_grams", "grams_outside_refi
 def catalog_quality_report(catalog: DataFrame) -> DataFrame:
     """Rows breaking each catalog rule, zeros included, with the total row count."""
     norm = F.lower(strip_ws(F.col("brand")))
-    variants = catalog.groupBy(norm.alias("_norm")).agg(F.countDistinct("brand").alias("_texts"))
+    # One row per normalised brand, a vocabulary far smaller than the catalog:
+    # a size-checked broadcast keeps a frequent brand from landing in one task.
+    variants = lookup(catalog.groupBy(norm.alias("_norm")).agg(F.countDistinct("brand").alias("_texts")))
     df = catalog.withColumn("_norm", norm).join(variants, "_norm", "left")
     flags = {
         "unknown_category": ~F.col("category").isin(*CATEGORY_CODES) | F.col("category").isNull(),
