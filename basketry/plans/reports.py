@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from basketry.functions.arrays import count_up
 from basketry.functions.dates import as_date, month_index, tenure_year
 from basketry.functions.joins import lookup
+from basketry.operators.baskets import number_invoices
 from basketry.operators.catalog import CATEGORY_CODES, strip_ws
 from basketry.operators.lifecycle import expected_activity
 
@@ -369,3 +370,21 @@ def device_ownership_curve(valid_profiles: DataFrame, lines: DataFrame, products
     # One row per (year, devices owned): a handful per year, so the yearly total is a small window.
     total = F.sum("shoppers").over(Window.partitionBy("tenure_year"))
     return counts.select("tenure_year", "devices_owned", "shoppers", (F.col("shoppers") / total).alias("share"))
+
+
+def repeat_purchase_gaps(valid_profiles: DataFrame, lines: DataFrame) -> DataFrame:
+    """Days between consecutive invoices of a shopper, counted per tenure year of the later invoice.
+
+    Invoices are numbered per customer by date (``number_invoices``, no
+    per-customer window) and each is paired with the next by an equi-join on
+    (customer, number), so a long history is spread over tasks. Only
+    shoppers with a valid profile count; the gap distribution is compared
+    with the daily buy rate of the profile's schedule.
+    """
+    numbered = number_invoices(lines).select("customer_id", "invoice_date", "seq")
+    nxt = numbered.select("customer_id", (F.col("seq") - 1).alias("seq"), F.col("invoice_date").alias("_next"))
+    starts = valid_profiles.select(F.col("shopper_id").alias("customer_id"), "start_date")
+    pairs = numbered.join(nxt, ["customer_id", "seq"]).join(starts, "customer_id")
+    pairs = pairs.select(tenure_year(F.col("start_date"), F.col("_next")).alias("tenure_year"),
+                         F.datediff("_next", "invoice_date").alias("gap_days"))
+    return pairs.groupBy("tenure_year", "gap_days").agg(F.count(F.lit(1)).alias("repeats"))

@@ -385,6 +385,11 @@ def device_ownership_curve(spark: SparkSession, base_dir: str) -> DataFrame:
         _t(spark, base_dir, "product_master", ["product_id", "category"]), END)
 
 
+def repeat_purchase_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.repeat_purchase_gaps(
+        _valid_profiles(spark, base_dir), _t(spark, base_dir, "invoice_lines", ["customer_id", "invoice_id", "invoice_date"]))
+
+
 def catalog_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.catalog_quality_report(_t(spark, base_dir, "catalog_variants"))
 
