@@ -388,3 +388,26 @@ def repeat_purchase_gaps(valid_profiles: DataFrame, lines: DataFrame) -> DataFra
     pairs = pairs.select(tenure_year(F.col("start_date"), F.col("_next")).alias("tenure_year"),
                          F.datediff("_next", "invoice_date").alias("gap_days"))
     return pairs.groupBy("tenure_year", "gap_days").agg(F.count(F.lit(1)).alias("repeats"))
+
+
+def store_share_by_channel(lines: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """Per calendar month and store channel: invoices, lines, list value and their monthly shares.
+
+    Lines with a NULL or unknown store form a group with a NULL channel. An
+    invoice counts once per channel its lines name. Shares divide by the
+    month's total over all channel groups (NULL when that total is 0).
+    """
+    prices = lookup(products.select("product_id", "unit_price"))
+    channels = lookup(stores.select("store_id", "channel"))
+    df = lines.join(prices, "product_id", "left").join(channels, "store_id", "left") \
+        .withColumn("month", F.trunc("invoice_date", "month"))
+    agg = df.groupBy("month", "channel").agg(
+        F.countDistinct("invoice_id").alias("invoices"), F.count(F.lit(1)).alias("lines"),
+        F.coalesce(F.sum(F.col("quantity") * F.col("unit_price")), F.lit(0.0)).alias("list_value"))
+    # A handful of channel groups per month, so the monthly totals are small windows.
+    month = Window.partitionBy("month")
+    value_total = F.sum("list_value").over(month)
+    return agg.select(
+        "month", "channel", "invoices", "lines", "list_value",
+        (F.col("invoices") / F.sum("invoices").over(month)).alias("invoice_share"),
+        F.when(value_total != 0, F.col("list_value") / value_total).alias("value_share"))

@@ -390,6 +390,12 @@ def repeat_purchase_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
         _valid_profiles(spark, base_dir), _t(spark, base_dir, "invoice_lines", ["customer_id", "invoice_id", "invoice_date"]))
 
 
+def store_share_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.store_share_by_channel(
+        _t(spark, base_dir, "invoice_lines", ["invoice_id", "invoice_date", "product_id", "quantity", "store_id"]),
+        _t(spark, base_dir, "product_master"), _t(spark, base_dir, "stores"))
+
+
 def catalog_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.catalog_quality_report(_t(spark, base_dir, "catalog_variants"))
 
