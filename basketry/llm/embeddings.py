@@ -109,7 +109,7 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.93, recall:
     found = written(dealt.mapInArrow(run, "id long, n long, root long"), "found")
     roots = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     linked = classes.join(found.groupBy("id").agg(F.sum("n").alias("n")), "id", "left").join(roots, "id", "left")
-    linked = linked.select("label", "v", "id", "copies", "n", "component_id")
+    linked = written(linked.select("label", "v", "id", "copies", "n", "component_id"), "linked")
     out = rows.withColumn("usable", F.coalesce(usable, F.lit(False))).join(linked, ["label", "v"], "left")
     component = F.when(F.col("usable"), F.coalesce("component_id", "id")).otherwise(F.col("vec_id"))
     links = F.when(F.col("usable"), F.coalesce("n", F.lit(0)) + F.col("copies") - 1).otherwise(0)

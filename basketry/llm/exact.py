@@ -39,7 +39,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                 .select("digest").distinct().withColumn("doubt", F.col("digest")))
     keyed = recipes.select("id", "digest", F.col("chunks.name").alias("recipe")).join(doubtful, "digest", "left") \
         .withColumn("doubt", F.coalesce("doubt", F.lit("")))
-    groups = keyed.groupBy("recipe", "doubt").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
+    # Written, so that the join reads both sides as they are and can split a recipe that very many documents have.
+    groups = written(keyed.groupBy("recipe", "doubt").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size")),
+                     "groups")
     return keyed.join(groups, ["recipe", "doubt"]).select(
         F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.col("digest").alias("text_sha256"))

@@ -205,7 +205,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     signed = written(add_columns(plain, "text", "d1 long, d2 long, paths array<long>",
                                  lambda: _signatures(SHINGLE, runs), ["id"]), "signatures")
     usable = signed.where("id is not null and d1 != 0")
-    classes = usable.groupBy("d1", "d2").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
+    # Written, so that the join reads both sides as they are and can split a class with very many copies.
+    classes = written(usable.groupBy("d1", "d2").agg(F.min("id").alias("first_id"), F.count("*").alias("copies")), "classes")
     members = written(signed.select("id", "d1", "d2").join(classes, ["d1", "d2"], "left")
                       .select("id", *[F.when(F.col("id").isNotNull(), F.col(c)).alias(c) for c in ("first_id", "copies")]), "members")
     firsts = members.where("id = first_id").select("id", "copies").distinct()
