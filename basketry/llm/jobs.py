@@ -91,7 +91,8 @@ def archive_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     if "://" not in folder:
         folder = folder.replace("file:", "file://", 1) if folder.startswith("file:") else f"file://{os.path.abspath(folder)}"
     files = written(warc.write_warc(read_table(spark, base_dir, "pages", ["page_id", "url", "html"]), folder), "archives")
-    records = warc.resolve_revisits(warc.read_warc(files.repartition("path"), folder))
+    # One task per archive: the list of files is small, but reading them is not.
+    records = warc.resolve_revisits(warc.read_warc(files.repartition(max(1, files.count())), folder))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 

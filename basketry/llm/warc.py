@@ -13,6 +13,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.llm.batches import written
+
 # Compressed bytes read at once; a member is decompressed as they come.
 READ_BYTES = 1 << 20
 _DATE = "1970-01-01T00:00:00Z"
@@ -146,7 +148,8 @@ def read_warc(files: DataFrame, folder: str) -> DataFrame:
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Add ``payload_bytes``, the size of the full payload; a revisit takes it from the response it refers to."""
-    sized = records.withColumn("payload_bytes", F.octet_length("payload").cast("long")).drop("payload")
+    # Written, so that archives are read once and the join knows the true size of its sides.
+    sized = written(records.withColumn("payload_bytes", F.octet_length("payload").cast("long")).drop("payload"), "records")
     revisits = sized.where("record_type = 'revisit'").drop("payload_bytes")
     sizes = sized.where("record_type = 'response' and page_id is not null") \
         .groupBy(F.col("page_id").alias("refers_to"), "payload_digest").agg(F.first("payload_bytes").alias("payload_bytes"))
