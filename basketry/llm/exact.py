@@ -35,10 +35,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     # A struct of fixed-size hashes per chunk: the dictionary never holds text.
     proofs = recipes.select(F.explode("chunks").alias("c")).groupBy("c.name", "c.proof").agg(F.lit(1).alias("one"))
     unsure = proofs.groupBy("name").count().where("count > 1").select("name")
-    doubtful = (recipes.select("digest", F.explode("chunks.name").alias("name")).join(unsure, "name", "left_semi")
-                .select("digest").distinct().withColumn("doubt", F.col("digest")))
-    keyed = recipes.select("id", "digest", F.col("chunks.name").alias("recipe")).join(doubtful, "digest", "left") \
-        .withColumn("doubt", F.coalesce("doubt", F.lit("")))
+    keyed = recipes.select("id", "digest", F.col("chunks.name").alias("recipe"), F.lit("").alias("doubt"))
+    if not unsure.isEmpty():
+        doubtful = (recipes.select("digest", F.explode("chunks.name").alias("name")).join(unsure, "name", "left_semi")
+                    .select("digest").distinct())
+        keyed = keyed.join(doubtful, "digest", "left_semi").withColumn("doubt", F.col("digest")) \
+            .unionByName(keyed.join(doubtful, "digest", "left_anti"))
     # Written, so that the join reads both sides as they are and can split a recipe that very many documents have.
     groups = written(keyed.groupBy("recipe", "doubt").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size")),
                      "groups")

@@ -159,3 +159,11 @@ def test_empty_tables(spark, no_documents):
     assert exact.exact_duplicates(no_documents).count() == 0
     assert near_duplicates(no_documents).count() == 0
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_exact_groups_do_not_rely_on_short_identifiers(spark, monkeypatch):
+    # Every chunk gets the same identifier, so only the digests tell the texts apart.
+    monkeypatch.setattr(exact.F, "xxhash64", lambda *_: exact.F.lit(1).cast("long"))
+    docs = spark.createDataFrame([(1, "a"), (2, "b"), (3, "a")], "doc_id long, text string")
+    got = {r.doc_id: (r.keep_id, r.group_size) for r in exact.exact_duplicates(docs).collect()}
+    assert got == {1: (3, 2), 2: (2, 1), 3: (3, 2)}
