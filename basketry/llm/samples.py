@@ -26,4 +26,5 @@ def labelled_sample(labelled: DataFrame, texts: DataFrame, per_label: int, max_b
         share = F.when(F.col("label") == label, per_label / n).otherwise(share)
     chosen = labelled.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30) < share)
     texts = texts.where(F.octet_length("text") <= max_bytes)
-    return chosen.join(texts, "id").select("id", "label", "text").orderBy("id").toArrow()
+    # About per_label rows of an id and a label for each label, so the texts need not move.
+    return texts.join(F.broadcast(chosen), "id").select("id", "label", "text").orderBy("id").toArrow()
