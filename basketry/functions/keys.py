@@ -3,9 +3,9 @@
 A global ``row_number()`` runs in one task, and ``monotonically_increasing_id``
 leaves gaps. ``dense_number`` instead range-partitions on the order, numbers
 rows inside each sorted partition, and adds the running total of the earlier
-partitions' counts (a table with one row per partition). The range exchange
-feeds both the counts and the numbering, and Spark reuses it, so the data is
-shuffled once.
+partitions' counts (a table with one row per partition). The placed rows are
+written once to the shared folder, and both the counts and the numbers come
+from that copy: a range exchange that ran twice could draw other boundaries.
 """
 
 from __future__ import annotations
@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.functions.joins import lookup
+from basketry.sources.tables import new_run_dir
+
 _POS_MASK = (1 << 33) - 1
 
 
@@ -35,6 +38,9 @@ def dense_number(df: DataFrame, order: list, id_col: str,
               .sortWithinPartitions(*order_cols)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_POS_MASK))))
+    path = new_run_dir(df.sparkSession, "numbered")
+    ranged.write.parquet(path)
+    ranged = df.sparkSession.read.schema(ranged.schema).parquet(path)
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
@@ -91,7 +97,7 @@ def group_number(df: DataFrame, group_cols: list[str], order: list, id_col: str,
     """
     numbered = dense_number(df, [F.col(c) for c in group_cols] + list(order), "_global", partitions)
     firsts = numbered.groupBy(*group_cols).agg(F.min("_global").alias("_first"))
-    joined = numbered.join(firsts, group_cols)
+    joined = numbered.join(lookup(firsts), group_cols)
     return joined.withColumn(id_col, (F.col("_global") - F.col("_first") + 1).cast("bigint")) \
         .drop("_global", "_first")
 

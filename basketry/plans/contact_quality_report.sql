@@ -16,7 +16,7 @@ WITH s AS (
     UNION ALL SELECT 'email', 'null', email IS NULL FROM s
     UNION ALL SELECT 'email', 'blank', email IS NOT NULL AND t_email = '' FROM s
     UNION ALL SELECT 'email', 'padded', email IS NOT NULL AND t_email <> '' AND email <> t_email FROM s
-    UNION ALL SELECT 'email', 'malformed', email IS NOT NULL AND t_email <> ''
+    UNION ALL SELECT 'email', 'malformed', email IS NOT NULL
         AND NOT (regexp_matches(t_email, '^[^@]+@[^@]+$') AND contains(split_part(t_email, '@', 2), '.')) FROM s
     UNION ALL SELECT 'email', 'not_lower', email <> lower(email) FROM s
     UNION ALL SELECT 'phone', 'null', phone IS NULL FROM s

@@ -30,7 +30,7 @@ WITH valid AS (
     FROM ty, range(0, 1000) r(y)
     WHERE y <= last_year
 ), bought AS (
-    SELECT v.shopper_id,
+    SELECT v.shopper_id, l.quantity,
            greatest(CAST(floor(((year(l.invoice_date) * 12 + month(l.invoice_date))
                                 - (year(v.start_date) * 12 + month(v.start_date))) / 12) AS INTEGER), 0) AS y
     FROM invoice_lines l
@@ -38,8 +38,8 @@ WITH valid AS (
     JOIN valid v ON l.customer_id = v.shopper_id
 ), owned AS (
     SELECT g.shopper_id, g.tenure_year,
-           CAST((SELECT count(*) FROM bought b WHERE b.shopper_id = g.shopper_id AND b.y <= g.tenure_year)
-                AS INTEGER) AS devices_owned
+           CAST(greatest(coalesce((SELECT sum(b.quantity) FROM bought b
+                                   WHERE b.shopper_id = g.shopper_id AND b.y <= g.tenure_year), 0), 0) AS INTEGER) AS devices_owned
     FROM grid g
 ), counts AS (
     SELECT tenure_year, devices_owned, count(*) AS shoppers FROM owned GROUP BY 1, 2

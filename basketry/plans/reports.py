@@ -286,7 +286,7 @@ def contact_quality_report(shoppers: DataFrame) -> DataFrame:
         checks += [(field, "null", F.col(field).isNull()), (field, "blank", blank(field)),
                    (field, "padded", padded(field))]
         if field == "email":
-            checks += [(field, "malformed", F.col(field).isNotNull() & ~blank(field) & ~well_formed),
+            checks += [(field, "malformed", F.col(field).isNotNull() & ~well_formed),
                        (field, "not_lower", F.col(field) != F.lower(F.col(field)))]
     missing = {"email_opt_in": "email", "sms_opt_in": "phone", "call_opt_in": "phone"}
     for flag, contact in missing.items():
@@ -352,7 +352,8 @@ def device_ownership_curve(valid_profiles: DataFrame, lines: DataFrame, products
 
     Shoppers are those with a valid profile; each is followed from tenure
     year 0 to the tenure year of ``end``. Devices owned at the end of year y
-    are the shopper's DEVICE lines dated in year y or earlier. The grid has
+    are the units on the shopper's DEVICE lines dated in year y or earlier, so
+    a returned device is no longer owned; never below 0. The grid has
     one row per shopper and year, so it is bounded by the span in years.
     """
     end = as_date(end)
@@ -360,12 +361,12 @@ def device_ownership_curve(valid_profiles: DataFrame, lines: DataFrame, products
     starts = valid_profiles.select(F.col("shopper_id").alias("customer_id"), "start_date")
     bought = lines.join(devices, "product_id").join(starts, "customer_id").withColumn(
         "tenure_year", F.greatest(tenure_year(F.col("start_date"), F.col("invoice_date")), F.lit(0)))
-    per_year = bought.groupBy("customer_id", "tenure_year").agg(F.count(F.lit(1)).alias("_bought"))
+    per_year = bought.groupBy("customer_id", "tenure_year").agg(F.sum("quantity").alias("_bought"))
     grid = starts.where(F.col("start_date") <= end).select(
         "customer_id", F.explode(F.sequence(F.lit(0), tenure_year(F.col("start_date"), end))).alias("tenure_year"))
     running = Window.partitionBy("customer_id").orderBy("tenure_year").rowsBetween(Window.unboundedPreceding, 0)
     owned = grid.join(per_year, ["customer_id", "tenure_year"], "left").withColumn(
-        "devices_owned", F.coalesce(F.sum("_bought").over(running), F.lit(0)).cast("int"))
+        "devices_owned", F.greatest(F.coalesce(F.sum("_bought").over(running), F.lit(0)), F.lit(0)).cast("int"))
     counts = owned.groupBy("tenure_year", "devices_owned").agg(F.count(F.lit(1)).alias("shoppers"))
     # One row per (year, devices owned): a handful per year, so the yearly total is a small window.
     total = F.sum("shoppers").over(Window.partitionBy("tenure_year"))

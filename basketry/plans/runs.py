@@ -7,6 +7,8 @@ and seed, and returns the result lazily.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from basketry.plans.dataset import DatasetSettings
 from basketry.plans.dataset import generate_dataset as build_dataset
 from basketry.plans.sales import generate_sales_in_batches, simulate_sales
 from basketry.sources import csv_io
-from basketry.sources.tables import INPUT_POSITION, new_run_dir, read_table
+from basketry.sources.tables import INPUT_POSITION, new_run_dir, read_table, table_path
 from basketry.streaming import arrivals
 
 SEED = 42
@@ -34,13 +36,19 @@ TAGGED_COLUMNS = ["product_name", "brand", "category", "gramm_g", "is_bulk", "sc
 
 FACT_BATCHES = 4
 SALES_BATCHES = 4
-ARRIVAL_RUNS = 4
 
 
 def _t(spark, base_dir, name, cols=None):
     return read_table(spark, base_dir, name, cols)
 
 
+def _written(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write one output of a job under its folder and read it back."""
+    path = os.path.join(folder, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _valid_profiles(spark, base_dir) -> DataFrame:
     valid, _ = profiles.load_shopper_profiles(_t(spark, base_dir, "shopper_profiles"), END)
     return valid
@@ -113,9 +121,11 @@ def shuffle_and_number(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def generate_items(spark: SparkSession, base_dir: str) -> DataFrame:
-    return item_plans.generate_items(_t(spark, base_dir, "catalog_variants"), _t(spark, base_dir, "price_ranges"),
-                                     _t(spark, base_dir, "brand_multipliers"), SEED,
-                                     {**SAMPLE_COUNTS, "refill": REFILL_QUOTA_TOTAL})
+    """The product master, written and read back."""
+    items = item_plans.generate_items(_t(spark, base_dir, "catalog_variants"), _t(spark, base_dir, "price_ranges"),
+                                      _t(spark, base_dir, "brand_multipliers"), SEED,
+                                      {**SAMPLE_COUNTS, "refill": REFILL_QUOTA_TOTAL})
+    return _written(items, new_run_dir(spark, "items"), "product_master")
 
 
 # Customers and profiles.
@@ -328,8 +338,12 @@ def ensure_nonempty(spark: SparkSession, base_dir: str, empty_pools: tuple[str,
 # Whole tables.
 
 def generate_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The simulated fact, written beside the profiles that were rejected with their rules, and read back."""
     pools = baskets.index_pools(_t(spark, base_dir, "product_master"), _t(spark, base_dir, "stores"))
-    return simulate_sales(_valid_profiles(spark, base_dir), pools, END, SEED)
+    valid, rejected = profiles.load_shopper_profiles(_t(spark, base_dir, "shopper_profiles"), END)
+    folder = new_run_dir(spark, "sales")
+    _written(rejected, folder, "rejected_profiles")
+    return _written(simulate_sales(valid, pools, END, SEED), folder, "invoice_lines")
 
 
 # Reports over the delivered fact and masters.
@@ -347,9 +361,10 @@ def basket_composition(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dataset_integrity_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.dataset_integrity_report(
+    report = reports.dataset_integrity_report(
         _t(spark, base_dir, "invoice_lines"), _t(spark, base_dir, "shoppers"),
         _t(spark, base_dir, "product_master"), _t(spark, base_dir, "stores"), END)
+    return _written(report, new_run_dir(spark, "integrity"), "report")
 
 
 def customer_lifetime_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -381,7 +396,7 @@ def monthly_list_value_by_category(spark: SparkSession, base_dir: str) -> DataFr
 
 def device_ownership_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.device_ownership_curve(
-        _valid_profiles(spark, base_dir), _t(spark, base_dir, "invoice_lines", ["customer_id", "invoice_date", "product_id"]),
+        _valid_profiles(spark, base_dir), _t(spark, base_dir, "invoice_lines", ["customer_id", "invoice_date", "product_id", "quantity"]),
         _t(spark, base_dir, "product_master", ["product_id", "category"]), END)
 
 
@@ -449,13 +464,12 @@ def resume_sales_generation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def incremental_fact_append(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Append the arrival log in runs split at arrival-time quantiles, then one open run for the rest."""
-    lines = _t(spark, base_dir, "invoice_lines")
+    """Append the files of the arrival log to a fact; a second run finds nothing new."""
     out = new_run_dir(spark, "fact_append")
-    for bound in arrivals.arrival_bounds(lines, ARRIVAL_RUNS):
-        arrivals.append_arrivals(lines, out, bound)
-    arrivals.append_arrivals(lines, out)
-    return arrivals.appended_fact(spark, out, lines.schema)
+    schema = _t(spark, base_dir, "invoice_lines").schema
+    for _ in range(2):
+        arrivals.append_arrivals(spark, table_path(base_dir, "invoice_lines"), schema, out)
+    return arrivals.appended_fact(spark, out, schema)
 
 
 def generate_dataset(spark: SparkSession, base_dir: str) -> DataFrame:

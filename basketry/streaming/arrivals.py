@@ -1,82 +1,31 @@
-"""Append newly arrived invoice lines to a fact, run after run, by arrival time.
+"""Append newly arrived invoice lines to a fact with Structured Streaming.
 
-The input is read as an arrival log ordered by ``loaded_at``. Each run takes
-the rows that arrived after the last recorded run, up to a bound, writes them
-to a fresh folder and then records the run with its bounds next to the output
-(see :mod:`basketry.sources.commits`). Bounds are whole instants, so rows
-sharing an arrival time always land in the same run. A run that stops before
-its record is written leaves no visible rows and is redone by the next run, so
-every row lands exactly once. Late rows (loaded long after their invoice date)
-are appended when they arrive, and repeated rows are all kept.
-
-This is the high-water-mark form of a stream with an available-now trigger:
-the recorded bound plays the part of the committed offset, and the filter on
-``loaded_at`` reaches the Parquet scan as a pushed predicate, so a run reads
-only the row groups that can hold new rows.
+The arrival log is a folder to which files are added. Each run reads the files
+that no earlier run has committed, whatever arrival times their rows carry, so
+late rows and rows with a time seen before are appended like all others, and
+repeated rows are kept. Progress is kept with the output: a run that stops at
+any point is taken up by the next one, and every row lands exactly once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from basketry.sources.commits import CommitRecord
-
-ARRIVAL_COL = "loaded_at"
-
+import os
 
-def last_committed(spark: SparkSession, out_dir: str) -> tuple[int, int | None]:
-    """(next run number, arrival bound of the last recorded run in microseconds or None)."""
-    entries = CommitRecord(spark, out_dir).entries()
-    if not entries:
-        return 0, None
-    last = entries[-1]
-    return int(last["unit"]) + 1, int(last["hi"])
-
-
-def append_arrivals(lines: DataFrame, out_dir: str, up_to_micros: int | None = None,
-                    arrival_col: str = ARRIVAL_COL) -> dict | None:
-    """Append rows arrived after the last run and up to ``up_to_micros`` (all, when None).
-
-    Returns the run's record entry, or None when nothing new arrived.
-    """
-    spark = lines.sparkSession
-    record = CommitRecord(spark, out_dir)
-    unit, after = last_committed(spark, out_dir)
-    arrived = F.unix_micros(F.col(arrival_col))
-    new = lines if after is None else lines.where(F.col(arrival_col) > F.timestamp_micros(F.lit(after)))
-    if up_to_micros is None:
-        top = new.agg(F.max(arrived)).first()[0]
-        if top is None:
-            return None
-        up_to_micros = int(top)
-    if after is not None and up_to_micros <= after:
-        return None
-    batch = new.where(F.col(arrival_col) <= F.timestamp_micros(F.lit(int(up_to_micros))))
-    path = record.new_unit_dir(unit)
-    batch.write.parquet(path)
-    record.commit(unit, path, lo=after, hi=up_to_micros)
-    return {"unit": unit, "path": path, "lo": after, "hi": up_to_micros}
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+# Files read in one commit, so that a long backlog lands in steps.
+FILES_PER_COMMIT = 1000
 
-def appended_fact(spark: SparkSession, out_dir: str, schema) -> DataFrame:
-    """All rows of the recorded runs."""
-    paths = [e["path"] for e in CommitRecord(spark, out_dir).entries()]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
 
+def append_arrivals(spark: SparkSession, log_path: str, schema: StructType | str, out_dir: str) -> None:
+    """Append all files of the log that are not in ``out_dir`` yet, then stop."""
+    query = (spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_COMMIT).parquet(log_path)
+             .writeStream.format("parquet").option("checkpointLocation", os.path.join(out_dir, "progress"))
+             .trigger(availableNow=True).start(os.path.join(out_dir, "fact")))
+    query.awaitTermination()
 
-def arrival_bounds(lines: DataFrame, runs: int, arrival_col: str = ARRIVAL_COL,
-                   rel_error: float = 0.001) -> list[int]:
-    """Bounds that split the arrival log into about ``runs`` runs of similar size.
 
-    Quantiles of the arrival time are computed in one distributed pass; the
-    last run is left open so that it takes every remaining row.
-    """
-    if runs <= 1:
-        return []
-    probs = [i / runs for i in range(1, runs)]
-    qs = lines.select(F.unix_micros(F.col(arrival_col)).cast("double").alias("_t")) \
-        .approxQuantile("_t", probs, rel_error)
-    return sorted({int(q) for q in qs})
+def appended_fact(spark: SparkSession, out_dir: str, schema: StructType | str) -> DataFrame:
+    """All rows committed so far."""
+    return spark.read.schema(schema).parquet(os.path.join(out_dir, "fact"))

@@ -141,20 +141,18 @@ def test_commit_record_hides_unrecorded_units(spark, scratch_dir):
 
 def test_arrivals_land_exactly_once_across_runs_and_restarts(spark, scratch_dir, multiset):
     lines = lines_frame(spark)
-    out = os.path.join(scratch_dir, "append")
-    bound = int(dt.datetime(2020, 1, 3, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
-    first = arrivals.append_arrivals(lines, out, bound)
-    assert first["unit"] == 0
-    assert arrivals.appended_fact(spark, out, lines.schema).count() == 3
-    # A run that wrote its rows but stopped before recording them.
-    lines.write.parquet(CommitRecord(spark, out).new_unit_dir(1))
-    arrivals.append_arrivals(lines, out)
-    assert arrivals.append_arrivals(lines, out) is None
-    assert multiset(arrivals.appended_fact(spark, out, lines.schema)) == multiset(lines)
-
-
-def test_arrival_bounds_keep_ties_together(spark):
-    lines = lines_frame(spark)
-    bounds = arrivals.arrival_bounds(lines, 3)
-    assert bounds == sorted(bounds)
-    assert all(isinstance(b, int) for b in bounds)
+    log, out = os.path.join(scratch_dir, "log"), os.path.join(scratch_dir, "append")
+    lines.coalesce(1).write.parquet(log)
+    for _ in range(2):
+        arrivals.append_arrivals(spark, log, LINES_SCHEMA, out)
+        assert multiset(arrivals.appended_fact(spark, out, LINES_SCHEMA)) == multiset(lines)
+    # Rows with equal and older arrival times come later.
+    lines.coalesce(1).write.mode("append").parquet(log)
+    arrivals.append_arrivals(spark, log, LINES_SCHEMA, out)
+    both = multiset(lines.unionByName(lines))
+    assert multiset(arrivals.appended_fact(spark, out, LINES_SCHEMA)) == both
+    # The last run wrote its rows but stopped before it noted that it was done.
+    for name in ("1", ".1.crc"):
+        os.remove(os.path.join(out, "progress", "commits", name))
+    arrivals.append_arrivals(spark, log, LINES_SCHEMA, out)
+    assert multiset(arrivals.appended_fact(spark, out, LINES_SCHEMA)) == both
