@@ -20,6 +20,9 @@ FILES_PER_COMMIT = 1000
 
 def append_arrivals(spark: SparkSession, log_path: str, schema: StructType | str, out_dir: str) -> None:
     """Append all files of the log that are not in ``out_dir`` yet, then stop."""
+    # As a pattern that matches this path alone, the log may be a single file as well as a folder.
+    log_path = log_path.rstrip("/")
+    log_path = f"{log_path[:-1]}[{log_path[-1]}]"
     query = (spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_COMMIT).parquet(log_path)
              .writeStream.format("parquet").option("checkpointLocation", os.path.join(out_dir, "progress"))
              .trigger(availableNow=True).start(os.path.join(out_dir, "fact")))
