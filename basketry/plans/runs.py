@@ -180,7 +180,11 @@ def validate_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_shopper_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _valid_profiles(spark, base_dir)
+    """Valid profiles, written beside the quarantine of the others with their rules, and read back."""
+    valid, quarantine = profiles.load_shopper_profiles(_t(spark, base_dir, "shopper_profiles"), END)
+    folder = new_run_dir(spark, "profiles")
+    _written(quarantine, folder, "quarantine")
+    return _written(valid, folder, "valid")
 
 
 # Lifecycle.

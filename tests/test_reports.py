@@ -2,7 +2,8 @@
 
 import datetime as dt
 
-from basketry.plans import reports
+from basketry.operators.profiles import load_shopper_profiles
+from basketry.plans import reports, sales
 
 
 def test_returned_devices_are_no_longer_owned(spark):
@@ -21,3 +22,15 @@ def test_blank_emails_are_malformed(spark):
         "*", "'x' first_name", "'x' last_name", "'1' phone", "0 email_opt_in", "0 sms_opt_in", "0 call_opt_in")
     got = {(r.field, r.issue): r.shoppers for r in reports.contact_quality_report(shoppers).collect()}
     assert got["email", "malformed"] == 2 and got["email", "blank"] == 1 and got["email", "null"] == 1
+
+
+def test_every_shopper_is_simulated_or_rejected_with_a_rule(spark, data_root, scratch_dir):
+    read = lambda name: spark.read.parquet(f"{data_root}/odd/{name}.parquet")
+    profiles = read("shopper_profiles")
+    sales.generate_sales_in_batches(profiles, read("product_master"), read("stores"), "2025-12-31", 1, scratch_dir,
+                                    n_batches=2, max_batches=0)
+    rejected = sales.rejected_profiles(spark, scratch_dir)
+    valid, _ = load_shopper_profiles(profiles, "2025-12-31")
+    assert rejected.where("rule is null").count() == 0 and rejected.count() > 0
+    ids = [{r[0] for r in df.select("shopper_id").distinct().collect()} for df in (valid, rejected, profiles)]
+    assert not ids[0] & ids[1] and ids[0] | ids[1] == ids[2]
