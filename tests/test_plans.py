@@ -9,6 +9,12 @@ from basketry.plans import runs
 PYTHON_NODES = ["BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF"]
 
 
+@pytest.fixture(autouse=True)
+def unwritten(monkeypatch):
+    """Jobs return the plan of their output instead of a scan of the written copy."""
+    monkeypatch.setattr(runs, "_written", lambda df, *_: df)
+
+
 def physical_plan(df, capsys):
     capsys.readouterr()
     df.explain()
