@@ -6,7 +6,7 @@ A draw is a function of the row, never of the partition it sits in: ``u`` is
 
 Two hash methods exist. ``md5`` is portable (DuckDB and Python's hashlib give
 the same bits) and is the default, so a query can be checked against SQL.
-``xxhash64`` is about ten times cheaper and suits very large runs; select it
+``xxhash64`` is cheaper and suits very large runs; select it
 per session with ``spark.conf.set("basketry.draws.hash", "xxhash64")``.
 """
 
@@ -50,19 +50,6 @@ def uniform(seed: int, tag: str, *keys, method: str | None = None) -> Column:
     return bits / F.lit(TWO_POW_52)
 
 
-def uniform_sql(seed: int, tag: str, *key_sql: str) -> str:
-    """DuckDB text of the md5 draw, for SQL checks of a query."""
-    keys = ", ".join([f"'{int(seed)}'", f"'{tag}'"] + [f"CAST({k} AS VARCHAR)" for k in key_sql])
-    return (f"(('0x' || substr(md5(concat_ws('|', {keys})), 1, 13))::BIGINT"
-            f" / 4503599627370496.0::DOUBLE)")
-
-
-def bernoulli(u: Column, p) -> Column:
-    """True with probability p; p <= 0 never and p >= 1 always, as ``u < p``."""
-    p = F.col(p) if isinstance(p, str) else p
-    return u < p
-
-
 def pick_index(u: Column, size) -> Column:
     """A uniform 0-based index into a pool of ``size`` entries."""
     size = F.col(size) if isinstance(size, str) else size

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.joins import lookup
-from basketry.sources.tables import new_run_dir
+from basketry.sources.tables import written
 
 _POS_MASK = (1 << 33) - 1
 
@@ -38,9 +38,7 @@ def dense_number(df: DataFrame, order: list, id_col: str,
               .sortWithinPartitions(*order_cols)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_POS_MASK))))
-    path = new_run_dir(df.sparkSession, "numbered")
-    ranged.write.parquet(path)
-    ranged = df.sparkSession.read.schema(ranged.schema).parquet(path)
+    ranged = written(ranged, "numbered")
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
@@ -54,8 +52,8 @@ def dense_number(df: DataFrame, order: list, id_col: str,
 
 
 def null_marked(cols: list[str]) -> list[Column]:
-    """String forms of columns with NULL marked, for keys over whole rows."""
-    return [F.coalesce(F.col(c).cast("string"), F.lit("∅")) for c in cols]
+    """String forms of columns, for keys over whole rows. ∅ stands for NULL and is doubled inside text."""
+    return [F.coalesce(F.replace(F.col(c).cast("string"), F.lit("∅"), F.lit("∅∅")), F.lit("∅")) for c in cols]
 
 
 def row_key(cols: list[str]) -> Column:

@@ -32,6 +32,12 @@ def expand_variants(catalog: DataFrame) -> DataFrame:
     scents = catalog.select("scent").where(F.col("scent").isNotNull()).distinct()
     sizes = (catalog.where((F.col("category") == "REFILL") & ~F.col("is_bulk"))
              .where(F.col("gramm_g").isNotNull()).select("gramm_g").distinct())
+    return variant_grid(brands, templates, brands, scents, sizes)
+
+
+def variant_grid(brands: DataFrame, templates: DataFrame, refill_brands: DataFrame, scents: DataFrame,
+                 sizes: DataFrame) -> DataFrame:
+    """Every brand with every (category, template), and every refill brand with every scent and size."""
     # The variant grid is the product of the brand list with the attribute
     # vocabularies. Those are size-checked broadcasts, so each task pairs its
     # share of brands with them locally and no side is shuffled.
@@ -41,7 +47,7 @@ def expand_variants(catalog: DataFrame) -> DataFrame:
         "brand", "category",
         F.lit(None).cast("int").alias("gramm_g"),
         F.lit(False).alias("is_bulk"))
-    refills = brands.crossJoin(refill_attrs).select(
+    refills = refill_brands.crossJoin(refill_attrs).select(
         F.format_string("%s Refill Liquid %s %d", "brand", "scent", "gramm_g").alias("product_name"),
         "brand", F.lit("REFILL").alias("category"),
         F.col("gramm_g").cast("int").alias("gramm_g"), F.lit(False).alias("is_bulk"))

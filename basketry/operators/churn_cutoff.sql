@@ -29,7 +29,7 @@ WITH valid AS (
 ), lost AS (
     SELECT *, CASE WHEN p >= 1 THEN 0
                    WHEN p <= 0 THEN NULL
-                   ELSE CAST(least(floor(ln(1 - u) / ln(1 - p)), 1e15) AS BIGINT) END AS loss_offset
+                   ELSE CAST(least(floor(ln(1 - u) / ln(1 - p)), 9223372036854774784.0) AS BIGINT) END AS loss_offset
     FROM drawn
 ), cut AS (
     SELECT *, CASE WHEN loss_offset IS NULL THEN span

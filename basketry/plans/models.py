@@ -66,14 +66,15 @@ def lost_after(lines: DataFrame, as_of, horizon_days: int) -> DataFrame:
 
 
 def churn_model(lines: DataFrame, shoppers: DataFrame, end, seed: int, horizon_days: int = 180,
-                holdout: float = 0.2) -> tuple[DataFrame, dict]:
+                holdout: float = 0.2, evaluate: bool = True) -> tuple[DataFrame, dict | None]:
     """Learn who is lost by a cut-off and score every shopper at ``end``.
 
     The model is trained on features as of ``end - horizon_days`` with the
     label "no purchase in the following ``horizon_days``", and evaluated on
     held-out shoppers. Returns (scores, metrics): scores hold the features at
     ``end``, ``p_lost`` and ``predicted_lost``; metrics hold the held-out area
-    under the ROC curve, the share lost and the training and held-out sizes.
+    under the ROC curve, the share lost and the training and held-out sizes, or
+    are None without ``evaluate``, which saves their passes over the data.
     """
     end = as_date(end)
     cutoff = F.date_sub(end, horizon_days)
@@ -85,16 +86,8 @@ def churn_model(lines: DataFrame, shoppers: DataFrame, end, seed: int, horizon_d
     scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50)
     train = train_all.where(~F.col("_held"))
-    test = train_all.where(F.col("_held"))
     model = Pipeline(stages=[assembler, scaler, lr]).fit(train)
-    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")
-    scored_test = model.transform(test)
-    stats = train_all.agg(F.avg("label").alias("lost_share"),
-                          F.sum((~F.col("_held")).cast("int")).alias("train_rows"),
-                          F.sum(F.col("_held").cast("int")).alias("holdout_rows")).first()
-    metrics = {"holdout_auc": evaluator.evaluate(scored_test) if stats["holdout_rows"] else None,
-               "lost_share": stats["lost_share"], "train_rows": stats["train_rows"],
-               "holdout_rows": stats["holdout_rows"]}
+    metrics = _churn_metrics(model, train_all) if evaluate else None
     current = activity_as_of(lines, shoppers, end)
     scored = model.transform(current)
     p_lost = vector_to_array(F.col("probability"))[1]
@@ -103,6 +96,17 @@ def churn_model(lines: DataFrame, shoppers: DataFrame, end, seed: int, horizon_d
     return scores, metrics
 
 
+def _churn_metrics(model, train_all: DataFrame) -> dict:
+    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")
+    scored_test = model.transform(train_all.where(F.col("_held")))
+    stats = train_all.agg(F.avg("label").alias("lost_share"),
+                          F.sum((~F.col("_held")).cast("int")).alias("train_rows"),
+                          F.sum(F.col("_held").cast("int")).alias("holdout_rows")).first()
+    return {"holdout_auc": evaluator.evaluate(scored_test) if stats["holdout_rows"] else None,
+            "lost_share": stats["lost_share"], "train_rows": stats["train_rows"],
+            "holdout_rows": stats["holdout_rows"]}
+
+
 def segment_features(lines: DataFrame, shoppers: DataFrame, products: DataFrame, end) -> DataFrame:
     """Purchase rhythm, basket shape and tenure per shopper with at least one purchase by ``end``."""
     end = as_date(end)

@@ -144,7 +144,7 @@ def dataset_integrity_report(lines: DataFrame, shoppers: DataFrame, products: Da
 
     prefix = F.concat(F.col("customer_id").cast("string"), F.lit("-"),
                       F.date_format("invoice_date", "yyyyMMdd"), F.lit("-"))
-    tail = F.substring(F.col("invoice_id"), F.length(prefix) + 1, 1 << 20)
+    tail = F.substr(F.col("invoice_id"), F.length(prefix) + 1)
     id_ok = F.col("invoice_id").startswith(prefix) & tail.rlike("^[0-9]{6,}\\z")
 
     flags = {

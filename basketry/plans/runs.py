@@ -265,22 +265,15 @@ def _refill_draws(df, keys):
         .withColumn("_refill_idx", baskets.refill_indexes(SEED, keys, F.col("refill_count")))
 
 
-def _resolve_array(df, pools, idx_col, out, keys):
-    """Turn an array of refill pool indexes into product ids, keeping array order."""
-    slots = df.select(*keys, F.posexplode(idx_col).alias("_p", "_i"))
-    resolved = baskets.resolve(slots, pools, "refill", "_i", "_id", "inner")
-    packed = resolved.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("_p", "_id"))).alias("_ids"))
-    packed = packed.select(*keys, F.transform("_ids", lambda x: x["_id"]).alias(out))
-    return df.join(packed, keys, "left").withColumn(
-        out, F.coalesce(F.col(out), F.array().cast("array<bigint>")))
-
-
 def draw_refills(spark: SparkSession, base_dir: str) -> DataFrame:
     df, pools = _profiled_invoices(spark, base_dir)
-    keys = ["customer_id", "invoice_id"]
-    df = _refill_draws(df, [F.col(k) for k in keys])
-    df = _resolve_array(df, pools, "_refill_idx", "refill_product_ids", keys)
-    return df.select("customer_id", "invoice_id", "has_refills", "refill_count", "refill_product_ids")
+    invoice = ["customer_id", "invoice_id", "has_refills", "refill_count"]
+    df = _refill_draws(df, [F.col("customer_id"), F.col("invoice_id")])
+    slots = baskets.resolve(df.select(*invoice, F.posexplode_outer("_refill_idx").alias("_slot", "_idx")),
+                            pools, "refill", "_idx", "_id")
+    # An invoice without refills has one row without a slot, which the list leaves out.
+    drawn = F.array_sort(F.collect_list(F.when(F.col("_id").isNotNull(), F.struct("_slot", "_id"))))
+    return slots.groupBy(*invoice).agg(F.transform(drawn, lambda x: x["_id"]).alias("refill_product_ids"))
 
 
 def _addon_draws(df, pools, keys):
@@ -336,7 +329,8 @@ def explode_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def ensure_nonempty(spark: SparkSession, base_dir: str, empty_pools: tuple[str, ...] = ("refill",)) -> DataFrame:
     lines = _t(spark, base_dir, "invoice_lines", ["customer_id", "invoice_id", "product_id"])
     products = _t(spark, base_dir, "product_master", ["product_id", "category"])
-    return baskets.ensure_nonempty(lines, products, SEED, list(empty_pools))
+    df = baskets.ensure_nonempty(lines, products, SEED, list(empty_pools))
+    return df.select("customer_id", "invoice_id", "fallback_pool", "line_count")
 
 
 # Whole tables.
@@ -447,7 +441,7 @@ def _write_sales(spark, base_dir):
 
 
 def write_sales_fact(spark: SparkSession, base_dir: str) -> DataFrame:
-    return csv_io.read_csv(spark, _write_sales(spark, base_dir), csv_io.SALES_SCHEMA)
+    return csv_io.read_fact(spark, _write_sales(spark, base_dir))
 
 
 def load_sales_csv(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -493,7 +487,7 @@ def generate_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def churn_model(spark: SparkSession, base_dir: str) -> DataFrame:
     scores, _ = models.churn_model(_t(spark, base_dir, "invoice_lines", ["customer_id", "invoice_id", "invoice_date"]),
-                                   _t(spark, base_dir, "shoppers", ["shopper_id", "signup_date"]), END, SEED)
+                                   _t(spark, base_dir, "shoppers", ["shopper_id", "signup_date"]), END, SEED, evaluate=False)
     return scores
 
 

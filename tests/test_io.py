@@ -35,9 +35,9 @@ def lines_frame(spark):
     return spark.createDataFrame(rows, LINES_SCHEMA)
 
 
-def data_lines(folder):
+def data_lines(folder, files="part-*"):
     out = []
-    for path in sorted(glob.glob(os.path.join(folder, "part-*"))):
+    for path in sorted(glob.glob(os.path.join(folder, files))):
         with open(path, encoding="utf-8") as fh:
             out.append(fh.read().splitlines())
     return out
@@ -72,14 +72,19 @@ def test_fact_batches_append_and_group_customers(spark, scratch_dir, multiset):
     csv_io.write_fact(lines_frame(spark), out, [2])  # an earlier run that must be replaced
     batches = csv_io.write_fact(lines, out, [3, 6], ordinal="_pos")
     assert batches == 3
-    back = csv_io.read_csv(spark, out, csv_io.SALES_SCHEMA)
-    assert multiset(back) == multiset(lines_frame(spark).drop("loaded_at"))
-    for f in data_lines(out):
-        body = [line for line in f[1:]]
-        customers = [line.split(",")[1] for line in body]
-        # A customer's lines are contiguous within a file, invoices by number.
-        assert customers == sorted(customers, key=customers.index)
-    five = [line.split(",")[0] for f in data_lines(out) for line in f[1:] if line.split(",")[1] == "5"]
+    assert multiset(csv_io.read_fact(spark, out)) == multiset(lines_frame(spark).drop("loaded_at"))
+    # Later calls add batches, and a batch that is written again replaces itself.
+    later = lines.withColumn("customer_id", F.col("customer_id") + 10)
+    for _ in range(2):
+        assert csv_io.write_fact(later, out, [16], ordinal="_pos", first_batch=batches) == 5
+    both = lines.unionByName(later).drop("loaded_at", "_pos")
+    assert multiset(csv_io.read_fact(spark, out)) == multiset(both)
+    # All files in name order: one header, then each customer's lines together, invoices by number.
+    text = [line for f in data_lines(out, "*/part-*") for line in f]
+    assert text[0] == ",".join(csv_io.FACT_COLUMNS) and text.count(text[0]) == 1
+    customers = [line.split(",")[1] for line in text[1:]]
+    assert customers == ["1", "5", "5", "5", "9", "11", "15", "15", "15", "19"]
+    five = [line.split(",")[0] for line in text[1:] if line.split(",")[1] == "5"]
     assert five == ["5-20191231-000001", "5-20200101-000002", "5-20200101-000002"]
 
 
@@ -92,7 +97,7 @@ def test_hot_customer_spans_adjacent_files_in_order(spark, scratch_dir):
     lines = spark.createDataFrame(rows, LINES_SCHEMA).withColumn("_pos", F.monotonically_increasing_id())
     out = os.path.join(scratch_dir, "hot")
     csv_io.write_fact(lines, out, ordinal="_pos", partitions=4)
-    files = [f[1:] for f in data_lines(out) if len(f) > 1]
+    files = data_lines(out, "lines=*/part-*")
     assert sum(1 for f in files if any(line.split(",")[1] == "4" for line in f)) > 1
     in_order = [line.split(",") for f in files for line in f]
     customers = [r[1] for r in in_order]
@@ -105,7 +110,8 @@ def test_hot_customer_spans_adjacent_files_in_order(spark, scratch_dir):
 def test_empty_fact_leaves_header(spark, scratch_dir):
     out = os.path.join(scratch_dir, "empty")
     csv_io.write_fact(lines_frame(spark).where("false"), out)
-    assert csv_io.read_csv(spark, out, csv_io.SALES_SCHEMA).count() == 0
+    assert csv_io.read_fact(spark, out).count() == 0
+    assert data_lines(out, "*/part-*") == [[",".join(csv_io.FACT_COLUMNS)]]
 
 
 def test_load_sales_csv_sets_aside_bad_lines(spark, scratch_dir, multiset):

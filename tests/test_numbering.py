@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from basketry.functions.keys import dense_number, group_number
+from basketry.functions.keys import dense_number, group_number, row_key
 from basketry.operators.sampling import sample_exact
 
 ROWS = 400_000
@@ -34,3 +34,8 @@ def test_samples_have_exactly_the_size_asked_for(spark, count):
     pool = spark.range(50_000).select(F.lit("REFILL").alias("pool"), "id", F.sha2(F.col("id").cast("string"), 256).alias("name"))
     got = sample_exact(pool, {"REFILL": count}, seed=3)
     assert got.count() == count and got.select("id").distinct().count() == count
+
+
+def test_row_key_tells_null_from_its_mark(spark):
+    df = spark.createDataFrame([(None, "a"), ("∅", "a"), ("∅∅", "a")], "x string, y string")
+    assert df.select(row_key(["x", "y"])).distinct().count() == 3
