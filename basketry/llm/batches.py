@@ -10,22 +10,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from basketry.sources.tables import new_run_dir
-
 # Text handled at once inside a task; a single longer document is handled alone.
 SLICE_BYTES = 2 << 20
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder under the shared checkpoint folder and reread it.
-
-    This cuts the lineage with a copy that outlives any executor.
-    """
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string array (null: empty) and the ``n + 1`` bounds of its values."""
     if isinstance(texts, pa.ChunkedArray):

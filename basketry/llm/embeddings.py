@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.batches import key_runs, written
+from basketry.llm.batches import key_runs
 from basketry.llm.components import components, local_roots
+from basketry.sources.tables import written
 
 PROJECTIONS = 32
 # Vectors compared with each other in one piece.

@@ -20,9 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.batches import add_columns, key_runs, written
+from basketry.llm.batches import add_columns, key_runs
 from basketry.llm.components import components, local_roots
 from basketry.llm.words import mix, split_words
+from basketry.sources.tables import written
 
 SHINGLE = 5
 FIRST_DEPTH, LAST_DEPTH = 2, 4

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm import bpe, embeddings, exact, jaccard, language, packing, quality, substrings, warc
-from basketry.llm.batches import written
 from basketry.llm.samples import id_remainder, labelled_sample
-from basketry.sources.tables import new_run_dir, read_table
+from basketry.sources.tables import new_run_dir, read_table, written
 
 # Labelled texts of each class that the classifiers learn from.
 QUALITY_SAMPLE, LANGUAGE_SAMPLE = 1500, 400

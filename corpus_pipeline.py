@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm import bpe, exact, jaccard, jobs, packing, quality, substrings
-from basketry.llm.batches import written
-from basketry.sources.tables import read_table
+from basketry.sources.tables import read_table, written
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
