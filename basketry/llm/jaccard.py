@@ -217,7 +217,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .repartition("piece").sortWithinPartitions("piece"))
     found = written(sets.mapInArrow(_compare(similarity), "id long, n long, root long"), "found")
     roots = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    linked = found.groupBy("id").agg(F.sum("n").alias("n")).join(roots, "id", "left").withColumnRenamed("id", "first_id")
+    # Written for the same reason as the classes.
+    linked = written(found.groupBy("id").agg(F.sum("n").alias("n")).join(roots, "id", "left")
+                     .withColumnRenamed("id", "first_id"), "linked")
     return members.join(linked, "first_id", "left").select(
         F.col("id").alias(id_col),
         F.coalesce(F.coalesce("n", F.lit(0)) + F.col("copies") - 1, F.lit(0)).alias("n_links"),
