@@ -25,6 +25,17 @@ def _num_partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def _placed(df: DataFrame, order: list, partitions: int | None) -> DataFrame:
+    """A written copy of ``df`` in the given order, each row with its partition and its position in it."""
+    n = _num_partitions(df, partitions)
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    ranged = (df.repartitionByRange(n, *order_cols)
+              .sortWithinPartitions(*order_cols)
+              .withColumn("_part", F.spark_partition_id())
+              .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_POS_MASK))))
+    return written(ranged, "numbered")
+
+
 def dense_number(df: DataFrame, order: list, id_col: str,
                  partitions: int | None = None) -> DataFrame:
     """Add ``id_col`` numbering rows 1..N without gaps in the given order.
@@ -32,13 +43,7 @@ def dense_number(df: DataFrame, order: list, id_col: str,
     The order must be total (end it with a unique key) for the numbers to be
     reproducible. ``order`` holds column names or sort expressions.
     """
-    n = _num_partitions(df, partitions)
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = (df.repartitionByRange(n, *order_cols)
-              .sortWithinPartitions(*order_cols)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_POS_MASK))))
-    ranged = written(ranged, "numbered")
+    ranged = _placed(df, order, partitions)
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
@@ -72,7 +77,15 @@ def with_occurrence(df: DataFrame, cols: list[str] | None = None,
     The result equals the input as a multiset.
     """
     cols = cols or df.columns
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    return repeat_rows(df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")), occ_col, chunk)
+
+
+def repeat_rows(counted: DataFrame, occ_col: str, chunk: int = 1 << 16) -> DataFrame:
+    """Each row as often as its bigint column ``_copies`` says, numbered from 1 in ``occ_col``.
+
+    A row with more than ``chunk`` copies is expanded by several tasks.
+    """
+    cols = [c for c in counted.columns if c != "_copies"]
     small = counted.filter(F.col("_copies") <= chunk).select(
         *cols, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies"))).alias(occ_col))
     hot = (counted.filter(F.col("_copies") > chunk)
@@ -100,6 +113,25 @@ def group_number(df: DataFrame, group_cols: list[str], order: list, id_col: str,
         .drop("_global", "_first")
 
 
+def running_total(df: DataFrame, group_cols: list[str], order: list, value: str, out: str,
+                  partitions: int | None = None) -> DataFrame:
+    """Add ``out``, the sum of ``value`` over the earlier rows of the same group (0 for the first).
+
+    Rows are placed in (group, order) order over all tasks, so a large group
+    spans several of them: each sums its own rows and adds what the group has
+    in earlier ones.
+    """
+    placed = _placed(df, [*group_cols, *order], partitions)
+    before = Window.partitionBy("_part", *group_cols).orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = placed.groupBy("_part", *group_cols).agg(F.sum(value).alias("_sum"))
+    # Only the first group of a partition can have begun in an earlier one: at most one row per partition.
+    carried = sums.withColumn("_carried", F.sum("_sum").over(earlier)).where("_carried is not null").drop("_sum")
+    totals = placed.withColumn(out, F.coalesce(F.sum(value).over(before), F.lit(0)))
+    return totals.join(F.broadcast(carried), ["_part", *group_cols], "left") \
+        .withColumn(out, F.col(out) + F.coalesce("_carried", F.lit(0))).drop("_part", "_pos", "_carried")
+
+
 def keyed_rows(df: DataFrame, key_col: str = "_row_key", cols: list[str] | None = None) -> DataFrame:
     """Give every row of a bag a unique string key: its values plus its occurrence number."""
     cols = cols or df.columns

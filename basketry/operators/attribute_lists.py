@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketry.operators.catalog import explicit_variants, variant_grid
 
@@ -54,3 +55,28 @@ def universe_of_lists(spark: SparkSession, lists: AttributeLists = AttributeList
     bulk = spark.createDataFrame([("REFILL", True, *row) for row in lists.bulk_refills],
                                  "category string, is_bulk boolean, brand string, scent string, gramm_g int, suffix string")
     return grid.unionByName(explicit_variants(bulk))
+
+
+# Lists that name a product after a device brand, and the category of that product.
+TEMPLATE_LISTS = {"devices": "DEVICE", "accessories": "ACCESSORY", "spare_parts": "SPARE_PART"}
+
+
+def universe_of_tables(entries: DataFrame, bulk_refills: DataFrame) -> DataFrame:
+    """The same universe from a table of list entries and a table of bulk refills.
+
+    ``entries`` has ``list_name``, ``value`` (text) and ``grams`` (for
+    ``refill_sizes``). Other lists and entries without their value are ignored; an
+    entry listed twice counts twice.
+    """
+    def texts(name, column):
+        return entries.where((F.col("list_name") == name) & F.col("value").isNotNull()).select(F.col("value").alias(column))
+
+    category = F.create_map(*[F.lit(x) for pair in TEMPLATE_LISTS.items() for x in pair])[F.col("list_name")]
+    templates = entries.where(F.col("list_name").isin(*TEMPLATE_LISTS) & F.col("value").isNotNull()) \
+        .select(category.alias("category"), F.col("value").alias("template"))
+    sizes = entries.where((F.col("list_name") == "refill_sizes") & F.col("grams").isNotNull()) \
+        .select(F.col("grams").alias("gramm_g"))
+    grid = variant_grid(texts("device_brands", "brand"), templates, texts("refill_brands", "brand"),
+                        texts("scents", "scent"), sizes)
+    bulk = bulk_refills.withColumns({"category": F.lit("REFILL"), "is_bulk": F.lit(True)})
+    return grid.unionByName(explicit_variants(bulk))

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from basketry.functions.arrays import weighted_position
 from basketry.functions.dates import as_date
 from basketry.functions.draws import pick_index, uniform
-from basketry.operators import baskets, catalog, customers, lifecycle, numbering, pricing, profiles, sampling
+from basketry.operators import attribute_lists, baskets, catalog, customers, lifecycle, numbering, pricing, profiles
+from basketry.operators import repair, sampling
 from basketry.plans import customers as customer_plans
 from basketry.plans import items as item_plans
-from basketry.plans import models, reports
+from basketry.plans import behaviour, models, reports
 from basketry.plans.dataset import DatasetSettings
 from basketry.plans.dataset import generate_dataset as build_dataset
-from basketry.plans.sales import generate_sales_in_batches, simulate_sales
+from basketry.plans.sales import extend_sales, generate_sales_in_batches, simulate_sales
 from basketry.sources import csv_io
 from basketry.sources.tables import INPUT_POSITION, new_run_dir, read_table, table_path
 from basketry.streaming import arrivals
@@ -29,6 +30,8 @@ from basketry.streaming import arrivals
 SEED = 42
 START = "2015-01-01"
 END = "2025-12-31"
+# The year after the delivered history.
+NEXT_START, NEXT_END = "2026-01-01", "2026-12-31"
 SAMPLE_COUNTS = {"device": 5, "accessory": 10, "spare_part": 8, "bulk_refill": 1}
 REFILL_QUOTA_TOTAL = 74
 TAGGED_COLUMNS = ["product_name", "brand", "category", "gramm_g", "is_bulk", "scent", "template", "suffix", "pool"]
@@ -68,6 +71,11 @@ def build_universe(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalog.build_universe(_t(spark, base_dir, "catalog_variants"))
 
 
+def universe_from_lists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Universe of a planned catalog, kept as attribute lists and listed bulk refills."""
+    return attribute_lists.universe_of_tables(_t(spark, base_dir, "catalog_lists"), _t(spark, base_dir, "bulk_refills"))
+
+
 def tag_pools(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalog.tag_pools(_t(spark, base_dir, "catalog_variants")).select(*TAGGED_COLUMNS)
 
@@ -417,6 +425,68 @@ def contact_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.contact_quality_report(_t(spark, base_dir, "shoppers"))
 
 
+# Repair and use of the delivered fact.
+
+def _repaired(spark, base_dir, folder) -> DataFrame:
+    """The repaired fact, written to ``folder`` beside its quarantine and the customers written twice."""
+    fact = repair.repair_sales_fact(*[_t(spark, base_dir, name) for name in ("invoice_lines", "shoppers", "product_master", "stores")])
+    _written(fact.quarantine, folder, "quarantine")
+    _written(fact.undone, folder, "undone_customers")
+    return _written(fact.lines, folder, "sales_fact/period=history")
+
+
+def repair_sales_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _repaired(spark, base_dir, new_run_dir(spark, "repair"))
+
+
+def extend_sales_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One more year of sales for every shopper, added to the repaired fact as a partition of its own."""
+    folder = new_run_dir(spark, "extended_sales")
+    new, rejected = extend_sales(
+        _repaired(spark, base_dir, folder), _t(spark, base_dir, "shopper_profiles"), _t(spark, base_dir, "product_master"),
+        _t(spark, base_dir, "stores"), NEXT_START, NEXT_END, SEED + 1)
+    _written(rejected, folder, "rejected_profiles")
+    return _written(new, folder, "sales_fact/period=extension")
+
+
+def calibrate_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return behaviour.calibrate_profiles(_repaired(spark, base_dir, new_run_dir(spark, "calibration")),
+                                        _t(spark, base_dir, "shoppers"), _t(spark, base_dir, "product_master"), END)
+
+
+def match_returns(spark: SparkSession, base_dir: str) -> DataFrame:
+    return repair.match_returns(_t(spark, base_dir, "invoice_lines"))
+
+
+def reconcile_shopper_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every shopper's profile state and invoices; rejected profiles are written with their rules."""
+    valid, rejected = profiles.load_shopper_profiles(_t(spark, base_dir, "shopper_profiles"), END)
+    rejected = _written(rejected, new_run_dir(spark, "reconciliation"), "rejected_profiles")
+    return behaviour.reconcile_shopper_sales(_t(spark, base_dir, "shoppers"), valid, rejected, _t(spark, base_dir, "invoice_lines"))
+
+
+def lifecycle_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return behaviour.lifecycle_transitions(_t(spark, base_dir, "shoppers"), _t(spark, base_dir, "invoice_lines"), END)
+
+
+def refill_reorder_interval(spark: SparkSession, base_dir: str) -> DataFrame:
+    return behaviour.refill_reorder_interval(_t(spark, base_dir, "invoice_lines"), _t(spark, base_dir, "product_master"))
+
+
+def device_attach_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return behaviour.device_attach_rate(_t(spark, base_dir, "invoice_lines"), _t(spark, base_dir, "product_master"),
+                                        _valid_profiles(spark, base_dir))
+
+
+def bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    return behaviour.bought_together(_t(spark, base_dir, "invoice_lines"), _t(spark, base_dir, "product_master"))
+
+
+def refill_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return behaviour.refill_demand_forecast(_t(spark, base_dir, "invoice_lines"), _t(spark, base_dir, "product_master"),
+                                            _t(spark, base_dir, "stores"), NEXT_START)
+
+
 # Sinks, loaders and restartable runs. Outputs go to a fresh folder under the
 # session's checkpoint folder (see ``basketry.sources.tables.output_root``).
 
@@ -432,6 +502,14 @@ def write_customer_master(spark: SparkSession, base_dir: str) -> DataFrame:
     return csv_io.read_csv(spark, out, csv_io.SHOPPER_SCHEMA)
 
 
+def customer_handover(spark: SparkSession, base_dir: str, marker: str = "n/a") -> DataFrame:
+    """The customer master as CSV for a system that needs ``marker`` in place of missing contacts."""
+    out = new_run_dir(spark, "customer_handover")
+    marked = customers.mark_missing_contacts(_t(spark, base_dir, "shoppers", csv_io.HANDOVER_COLUMNS), marker)
+    csv_io.write_master(marked, out, "shopper_id")
+    return csv_io.read_csv(spark, out, csv_io.HANDOVER_SCHEMA)
+
+
 def _write_sales(spark, base_dir):
     lines = read_table(spark, base_dir, "invoice_lines", csv_io.FACT_COLUMNS, with_position=True)
     out = new_run_dir(spark, "sales_fact")

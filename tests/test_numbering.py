@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from basketry.functions.keys import dense_number, group_number, row_key
+from basketry.functions.keys import dense_number, group_number, row_key, running_total
 from basketry.operators.sampling import sample_exact
 
 ROWS = 400_000
@@ -39,3 +39,15 @@ def test_samples_have_exactly_the_size_asked_for(spark, count):
 def test_row_key_tells_null_from_its_mark(spark):
     df = spark.createDataFrame([(None, "a"), ("∅", "a"), ("∅∅", "a")], "x string, y string")
     assert df.select(row_key(["x", "y"])).distinct().count() == 3
+
+
+@pytest.mark.parametrize("partitions", [1, 50])
+def test_running_totals_of_a_hot_group(spark, partitions):
+    rows = spark.range(100_000).select(F.when(F.col("id") < 90_000, 0).otherwise(F.col("id") % 7).alias("g"), "id",
+                                       (F.col("id") % 3).alias("v"))
+    got = running_total(rows, ["g"], ["id"], "v", "before", partitions).collect()
+    totals = {}
+    for r in sorted(got, key=lambda r: r.id):
+        assert r.before == totals.get(r.g, 0)
+        totals[r.g] = r.before + r.v
+    assert len(got) == 100_000
