@@ -138,7 +138,7 @@ def _batch(columns: dict) -> pa.RecordBatch:
 
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
-    """Size of the intersection of every two sets."""
+    """Size of the intersection of every two sets, in float64 so that a pair exactly at a threshold meets it."""
     tokens, place = np.unique(np.concatenate(sets), return_inverse=True)
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     shared = np.bincount(place, minlength=len(tokens)) > 1
@@ -147,7 +147,7 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     place, owner = column[place[use]], owner[use]
     order = np.argsort(place, kind="stable")
     place, owner = place[order], owner[order]
-    out, width = np.zeros((len(sets), len(sets)), np.float32), 4096
+    out, width = np.zeros((len(sets), len(sets))), 4096
     for lo in range(0, int(shared.sum()), width):
         a, b = np.searchsorted(place, (lo, lo + width))
         has = np.zeros((len(sets), width), np.float32)

@@ -114,6 +114,17 @@ def test_near_duplicates_match_brute_force(odd_documents, monkeypatch, bucket):
     assert {r.doc_id: (r.n_links, r.component_id) for r in got} == {i: (n[i], root[i]) for i, _ in docs}
 
 
+def test_pairs_exactly_at_the_threshold_are_linked(spark):
+    # 4m shingles of 5m are shared: 12 of 15, 24 of 30 and so on.
+    docs = []
+    for m in range(1, 41):
+        text = [f"t{m}w{k}" for k in range(5 * m + 4)]
+        docs += [(2 * m, " ".join(text[:4 * m + 4])), (2 * m + 1, " ".join(text))]
+    assert len(similar_links(docs)) == 40
+    got = near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"), recall=0.99999).collect()
+    assert {r.doc_id: (r.n_links, r.component_id) for r in got} == {i: (1, i // 2 * 2) for i, _ in docs}
+
+
 def test_near_duplicates_of_repeated_rows_and_null_ids(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (2, "a b"), (None, "a b"), (3, None)], "doc_id long, text string")
     got = sorted((str(r.doc_id), r.n_links, r.component_id) for r in near_duplicates(docs).collect())
