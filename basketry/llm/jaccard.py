@@ -187,7 +187,7 @@ def _compare(similarity: float):
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8,
-                    recall: float = 0.99) -> DataFrame:
+                    recall: float = 0.99999) -> DataFrame:
     """Class and number of links of every document, linked at a Jaccard similarity of ``similarity`` or more.
 
     Returns one row per input row: the id, ``n_links`` (other rows linked

@@ -110,7 +110,7 @@ def test_near_duplicates_match_brute_force(odd_documents, monkeypatch, bucket):
     docs = [(r.doc_id, r.text) for r in odd_documents.collect()]
     links = similar_links(docs)
     n, root = Counter(i for pair in links for i in pair), roots([i for i, _ in docs], links)
-    got = near_duplicates(odd_documents, recall=0.99999).collect()
+    got = near_duplicates(odd_documents).collect()
     assert {r.doc_id: (r.n_links, r.component_id) for r in got} == {i: (n[i], root[i]) for i, _ in docs}
 
 
@@ -121,10 +121,19 @@ def test_pairs_exactly_at_the_threshold_are_linked(spark):
         text = [f"t{m}w{k}" for k in range(5 * m + 4)]
         docs += [(2 * m, " ".join(text[:4 * m + 4])), (2 * m + 1, " ".join(text))]
     assert len(similar_links(docs)) == 40
-    got = near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"), recall=0.99999).collect()
+    got = near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert {r.doc_id: (r.n_links, r.component_id) for r in got} == {i: (1, i // 2 * 2) for i, _ in docs}
 
 
+def test_no_link_is_lost_in_a_large_group_of_near_copies(spark, monkeypatch):
+    monkeypatch.setattr("basketry.llm.jaccard.BUCKET", 16)  # the group is split to the last step
+    # Any two texts share 32 of 40 shingles.
+    common = " ".join(f"w{k}" for k in range(36))
+    docs = [(i, " ".join([common, *(f"t{i}w{k}" for k in range(4))])) for i in range(80)]
+    got = near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_links, r.component_id) for r in got} == {i: (79, 0) for i, _ in docs}
+
+
 def test_near_duplicates_of_repeated_rows_and_null_ids(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (2, "a b"), (None, "a b"), (3, None)], "doc_id long, text string")
     got = sorted((str(r.doc_id), r.n_links, r.component_id) for r in near_duplicates(docs).collect())
