@@ -27,8 +27,11 @@ def _keep_ids(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the last of all documents with identical text."""
-    return _keep_ids(docs, exact.exact_duplicates(docs).where("kept").select("doc_id"))
+    """Keep the last of all documents with identical text, and only one row of it."""
+    named = lambda digest: F.concat_ws(" ", F.col("doc_id").cast("string"), digest).alias("_row")
+    kept = exact.exact_duplicates(docs).where("kept").select(named("text_sha256")).distinct()
+    rows = docs.select("*", named(F.sha2(F.coalesce("text", F.lit("")), 256))).dropDuplicates(["_row"])
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from basketry.llm import exact, substrings
 from basketry.llm.components import components
 from basketry.llm.embeddings import near_duplicate_vectors
@@ -92,6 +93,13 @@ def test_exact_groups_of_rows_with_equal_or_null_ids(spark):
         ("1", 3, True), ("1", 3, True), ("None", 1, True), ("None", 3, False)]
 
 
+def test_pipeline_keeps_one_row_of_each_text(spark):
+    rows = [(1, "a"), (1, "a"), (2, "b"), (3, "b"), (None, "b"), (None, "c"), (None, "c"), (2, "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_copies(spark, docs, "").collect()
+    assert sorted((r.text, r.doc_id) for r in left) == [("a", 1), ("b", 3), ("c", None), ("d", 2)]
+
+
 def shingles(text, size=5):
     w = words(text)
     return {tuple(w[k:k + size]) for k in range(max(1, len(w) - size + 1))} if w else set()
