@@ -1,6 +1,7 @@
 """Quality classifier: a small convolutional network over bytes, in numpy.
 
-A text is cut into pieces of 256 bytes that cover all of it. In each piece,
+A text is cut into pieces of 256 bytes that overlap, so that no chunk is lost
+between two of them. In each piece,
 learned filters read overlapping chunks of 16 bytes, a step of 4 apart, and each keeps
 its strongest answer. A hidden layer looks at these answers together (few
 strong ones mean repeated text, unusual ones mean symbols or capitals). Its
@@ -29,10 +30,12 @@ _CODES[0] = 0
 def _pieces(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start of every piece and the text it belongs to; the last piece of a text ends where the text ends."""
     sizes = np.diff(bounds)
-    counts = np.maximum(1, -(-sizes // PIECE))
+    # The next piece starts with the chunk after the last one of this piece.
+    stride = PIECE - CHUNK + STEP
+    counts = np.maximum(1, -(-(sizes - CHUNK + STEP) // stride))
     text = np.repeat(np.arange(len(sizes)), counts)
     k = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
-    return bounds[text] + np.minimum(k * PIECE, np.maximum(sizes[text] - PIECE, 0)), text
+    return bounds[text] + np.minimum(k * stride, np.maximum(sizes[text] - PIECE, 0)), text
 
 
 def _read(data: np.ndarray, bounds: np.ndarray, starts: np.ndarray, text: np.ndarray) -> np.ndarray:

@@ -123,6 +123,14 @@ def test_quality_on_held_out_documents(spark, data_root):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+@pytest.mark.parametrize("size", [256, 257, 500, 501, 3000])
+def test_quality_filters_read_every_chunk(size):
+    starts, _ = quality._pieces(np.zeros(size, np.uint8), np.array([0, size]))
+    chunks = np.unique(starts[:, None] + np.arange(0, quality.PIECE - quality.CHUNK + 1, quality.STEP))
+    assert (chunks[0], chunks[-1]) == (0, size - quality.CHUNK)
+    assert np.diff(chunks).max() <= quality.STEP
+
+
 def test_quality_scores_odd_texts(odd_documents, no_documents):
     net = quality.QualityNet.new()
     got = quality.score_quality(odd_documents, net)
