@@ -198,14 +198,19 @@ def refill_demand_forecast(lines: DataFrame, products: DataFrame, stores: DataFr
 
     A product's sales in a store over the last twelve months are carried
     forward, scaled by the growth of all refill sales over the year before, and spread
-    over the months by the season of up to three years. Months after a
-    store has closed are left out, and so are lines without a store.
+    over the months by the season of up to three years. A missing store is the
+    smallest on the same invoice. Months after a store has closed are left
+    out, and so are invoices without any store.
     """
     start = as_date(first_month)
     refills = lookup(products.where("category = 'REFILL'").select("product_id"))
     ago = (month_index(start) - month_index("invoice_date")).cast("int")
-    sold = lines.where("quantity > 0 and store_id is not null").withColumn("ago", ago).where("ago between 1 and 36") \
-        .join(refills, "product_id").groupBy("product_id", "store_id", "ago").agg(F.sum("quantity").alias("units"))
+    sold = lines.where("quantity > 0").withColumn("ago", ago).where("ago between 1 and 36").join(refills, "product_id")
+    storeless = lookup(sold.where("store_id is null").select("invoice_id").distinct())
+    found = lines.where("store_id is not null").join(storeless, "invoice_id", "left_semi") \
+        .groupBy("invoice_id").agg(F.min("store_id").alias("_found"))
+    sold = sold.join(lookup(found), "invoice_id", "left").withColumn("store_id", F.coalesce("store_id", "_found")) \
+        .where("store_id is not null").groupBy("product_id", "store_id", "ago").agg(F.sum("quantity").alias("units"))
     sold = written(sold, "monthly_refills")
     # At most 36 monthly totals.
     totals = {r["ago"]: r["units"] for r in sold.groupBy("ago").agg(F.sum("units").alias("units")).collect()}

@@ -99,3 +99,13 @@ def test_demand_forecast_of_a_known_year(spark, data_root):
         .join(products.where("category = 'REFILL'"), "product_id").count()
     assert len(expected) == 12 and min(expected.values()) > 0
     assert abs(sum(expected.values()) / sold - 1) < 0.25
+
+
+def test_demand_forecast_takes_a_missing_store_from_the_invoice(spark, masters):
+    _, products, stores = masters
+    stores = stores.selectExpr("*", "date(null) AS closed_on")
+    day = dt.date(2024, 6, 1)
+    lines = [("1-20240601-000001", 1, day, 8, 2, 0.0, None), ("1-20240601-000001", 1, day, 7, 1, 0.0, 101),
+             ("2-20240601-000001", 2, day, 8, 3, 0.0, 101), ("3-20240601-000001", 3, day, 8, 4, 0.0, None)]
+    forecast = behaviour.refill_demand_forecast(spark.createDataFrame(lines, LINE), products, stores, "2025-01-01")
+    assert {(r.product_id, r.store_id, r.last_year_units) for r in forecast.collect()} == {(8, 101, 5)}
