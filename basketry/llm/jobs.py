@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import bpe, embeddings, exact, jaccard, language, packing, quality, substrings, warc
+from basketry.llm import bpe, embeddings, exact, jaccard, language, packing, quality, substrings, urls, warc
 from basketry.llm.samples import id_remainder, labelled_sample
 from basketry.sources.tables import new_run_dir, read_table, written
 
@@ -15,6 +15,9 @@ from basketry.sources.tables import new_run_dir, read_table, written
 QUALITY_SAMPLE, LANGUAGE_SAMPLE = 1500, 400
 # A document scored below this is rejected.
 QUALITY_THRESHOLD = 0.3
+# Pages that are wanted or not, whatever else their URLs say.
+URL_RULES = [urls.Rule("allow", "org"), urls.Rule("block", "example.org", "/es/"), urls.Rule("block", "example.org", "/en/1"),
+             urls.Rule("allow", "com", "/fr/"), urls.Rule("block", "com", "/de/")]
 
 
 def rank_file() -> str:
@@ -104,3 +107,9 @@ def encode_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token ids of every document and the text decoded from them, as digests."""
     docs = read_table(spark, base_dir, "documents", ["doc_id", "text"])
     return bpe.encode_texts(docs, rank_file(), keep=["doc_id"], digests_only=True)
+
+
+def judge_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether to crawl or keep each page, judged by its URL alone."""
+    judged = urls.judge_urls(read_table(spark, base_dir, "pages", ["page_id", "url"]), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
