@@ -18,25 +18,49 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 PIECE_CHARS = 1 << 16
 # No match of the pattern runs from a visible character into a following space, so both sides encode alone.
 _SAFE_CUT = re.compile(r"\S(?= )")
+# Long runs of white space as the pattern sees it, which leaves out U+001C to U+001F. The library cannot match
+# a run of a million, but the match is known: all of it at the end of a text, else all but the last character.
+_WHITE = re.compile(r"[^\S\x1c-\x1f]{1024,}")
+# Token that the vocabulary's own files add to the ranks; its string in a text stands for it.
+END_OF_TEXT = {"<|endoftext|>": 50256}
 
 
 class ByteBpe:
-    """Encoder and decoder for one rank file: lines of a base64 token and its rank."""
+    """Encoder and decoder for one rank file: lines of a base64 token and its rank.
 
-    def __init__(self, rank_file: str, pattern: str = PATTERN):
+    ``added`` maps strings to ids beyond the ranks. Without it, strings of special tokens are ordinary text.
+    """
+
+    def __init__(self, rank_file: str, pattern: str = PATTERN, added: dict[str, int] | None = None):
         with open(rank_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        self._encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens=added or {})
+        self._added = added or {}
+        self._marks = re.compile(f"({'|'.join(map(re.escape, self._added))})") if added else None
 
     def encode(self, text: str) -> np.ndarray:
-        """Ids of a whole text; strings of special tokens are ordinary text."""
-        pieces, start = [], 0
+        """Ids of a whole text of any length."""
+        ids: list[int] = []
+        for part in self._marks.split(text) if self._marks else [text]:
+            if part in self._added:
+                ids.append(self._added[part])
+                continue
+            start = 0
+            for run in _WHITE.finditer(part):
+                stop = run.end() - (run.end() < len(part))
+                ids += self._plain(part[start:run.start()])
+                ids += self._encoding._encode_single_piece(part[run.start():stop])
+                start = stop
+            ids += self._plain(part[start:] if start else part)
+        return np.array(ids, "<u4")
+
+    def _plain(self, text: str) -> list[int]:
+        """Ids of a text without long runs of white space."""
+        ids, start = [], 0
         while len(text) - start > PIECE_CHARS and (cut := _SAFE_CUT.search(text, start + PIECE_CHARS)):
-            pieces.append(text[start:cut.end()])
+            ids += self._encoding.encode_ordinary(text[start:cut.end()])
             start = cut.end()
-        pieces.append(text[start:] if start else text)
-        ids = [i for piece in pieces for i in self._encoding.encode_ordinary(piece)]
-        return np.array(ids, "<u4")
+        return ids + self._encoding.encode_ordinary(text[start:] if start else text)
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that the ids stand for, which need not be valid UTF-8 for a part of a text."""

@@ -84,9 +84,15 @@ def _buckets(texts: DataFrame, runs: int) -> DataFrame:
     done = None
     for step in range(LAST_DEPTH - FIRST_DEPTH + 1):
         live = live.withColumn("bucket", F.col("path")[step])
-        sizes = live.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-        met = written(live.join(sizes, "bucket"), "buckets")
         last = step == LAST_DEPTH - FIRST_DEPTH
+        # Written, so that the join reads both sides as they are and can split a bucket with very many texts.
+        sizes = written(live.groupBy("bucket").agg(
+            F.count("*").alias("members"), F.sum(F.xxhash64("id") % (1 << 40)).alias("who"), F.min("run").alias("_run")).where("members > 1"), "bucket_sizes")
+        # Near copies keep meeting in the same company: a bucket is compared in the first run that has it.
+        ready = F.lit(True) if last else F.col("members") <= BUCKET
+        once = sizes.where(ready).groupBy("members", "who").agg(F.min_by("bucket", F.struct("_run", "bucket")).alias("bucket"))
+        sizes = written(once.select("bucket", "members").unionByName(sizes.where(~ready).select("bucket", "members")), "bucket_sizes")
+        met = written(live.join(sizes, "bucket"), "buckets")
         small = (met if last else met.where(F.col("members") <= BUCKET)).select("id", "run", "bucket", "members")
         done = small if done is None else done.unionByName(small)
         live = met.where(F.col("members") > BUCKET).select("id", "run", "path")
@@ -109,7 +115,7 @@ def _deal(size: int, runs: int):
                 out = {name.split()[0]: [] for name in _SET.split(", ")}
                 for k, (i, copies, met) in enumerate(zip(*[part.column(c).to_pylist() for c in ("id", "copies", "met")],
                                                          strict=True)):
-                    own = np.unique((hashes[bounds[k]:bounds[k + 1]] >> np.uint64(32)).astype(np.uint32)).tobytes()
+                    own = np.unique(hashes[bounds[k]:bounds[k + 1]]).tobytes()
                     buckets = [0] * runs
                     for m in met:
                         buckets[m["run"]] = m["bucket"]
@@ -165,18 +171,20 @@ def _compare(similarity: float):
                 continue
             ids, copies, side, at = (np.asarray(piece[c]) for c in ("id", "copies", "side", "run"))
             order = np.unique(ids, return_index=True)[1]
-            ids, copies, side, at = ids[order], copies[order], side[order], at[order]
-            blobs = piece["shingles"].to_pylist()
-            sets = [np.frombuffer(blobs[k], np.uint32) for k in order]
-            sizes = np.array([len(s) for s in sets], np.float64)
-            both = _overlaps(sets)
-            links = both * (1 + similarity) >= similarity * (sizes[:, None] + sizes) - 1e-6
             # A pair counts in the first run in which it shares a bucket, and only across two blocks.
-            buckets = np.array(piece["buckets"].to_pylist(), np.int64)[order]
+            buckets = np.array(piece["buckets"].take(pa.array(order)).to_pylist(), np.int64)
+            fresh = (side[order][:, None] != side[order]) | (side[order][:, None] < 0)
             for r in range(int(at[0])):
-                links &= (buckets[:, None, r] != buckets[None, :, r]) | (buckets[:, None, r] == 0)
-            links &= (side[:, None] != side) | (side[:, None] < 0)
-            np.fill_diagonal(links, False)
+                fresh &= (buckets[:, None, r] != buckets[None, :, r]) | (buckets[:, None, r] == 0)
+            np.fill_diagonal(fresh, False)
+            some = fresh.any(axis=1)
+            if not some.any():
+                continue
+            order, fresh = order[some], fresh[np.ix_(some, some)]
+            ids, copies = ids[order], copies[order]
+            sets = [np.frombuffer(b, np.uint64) for b in piece["shingles"].take(pa.array(order)).to_pylist()]
+            sizes = np.array([len(s) for s in sets], np.float64)
+            links = fresh & (_overlaps(sets) * (1 + similarity) >= similarity * (sizes[:, None] + sizes) - 1e-6)
             a, b = np.nonzero(links)
             if len(a):
                 root, some = ids[local_roots(a, b, len(ids))], np.unique(a)
@@ -195,7 +203,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     reachable by links). Shingles are five successive words; a shorter text is
     one shingle. A null or wordless text links with nothing. Equal texts are
     compared once for all. Ids are expected to be unique: of rows with an equal
-    id and text each gets a row, and a null id links with nothing.
+    id and text each gets a row, of different texts with one id only one is
+    compared, and a null id links with nothing.
 
     ``recall`` is the least probability that a pair exactly at the threshold is
     found. The number of comparisons is quadratic in the number of different

@@ -51,7 +51,7 @@ def pack_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Place of every piece of every document in training sequences of 1024 tokens."""
     docs = read_table(spark, base_dir, "documents", ["doc_id", "text"])
     ranks = rank_file()
-    packed = packing.pack_sequences(docs, lambda: bpe.ByteBpe(ranks))
+    packed = packing.pack_sequences(docs, lambda: bpe.ByteBpe(ranks, added=bpe.END_OF_TEXT))
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

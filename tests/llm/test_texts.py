@@ -34,6 +34,35 @@ def test_cutting_long_texts_does_not_change_ids(rank_file, monkeypatch):
         assert np.array_equal(bpe.ByteBpe(rank_file).encode(text), whole)
 
 
+@pytest.mark.parametrize("white", [" ", "\n", "\x1c", "\u3000", " \t\n", " \n\x1d"])
+def test_long_white_space_has_the_ids_of_short_runs_and_decodes(rank_file, monkeypatch, white):
+    encoder = bpe.ByteBpe(rank_file)
+    short = [f"{a}{white * n}{b}" for n in (1, 2, 3, 9) for a in ("", "a", "!") for b in ("", "a", " 1", "'s", "é", "?")]
+    want = [encoder.encode(t).tolist() for t in short]
+    monkeypatch.setattr(bpe, "_WHITE", re.compile(bpe._WHITE.pattern.replace("1024", "2")))
+    assert [encoder.encode(t).tolist() for t in short] == want
+    monkeypatch.undo()
+    for text in (white * 1_200_000, f"{white * 1_200_000}end", f"start{white * 1_200_000}", f"a{white * 1_200_000}b{white * 2000}"):
+        assert encoder.decode(encoder.encode(text)).decode() == text
+
+
+def test_added_tokens_are_read_as_the_tokenizers_library_reads_them(rank_file):
+    other = Tokenizer.from_file(os.path.join(os.path.dirname(rank_file), "byte_bpe_50k.json"))
+    encoder = bpe.ByteBpe(rank_file, added=bpe.END_OF_TEXT)
+    mark = "<|endoftext|>"
+    for text in ("", mark, f"a {mark} b", f"{mark}{mark}\n", f"It's  {mark}  so <|endoftext |> {mark[:-1]}", f" {mark}'s 12"):
+        ids = encoder.encode(text)
+        assert ids.tolist() == other.encode(text, add_special_tokens=False).ids
+        assert encoder.decode(ids).decode() == text
+
+
+def test_packing_of_no_and_of_repeated_rows(odd_documents, no_documents, rank_file):
+    pack = lambda docs: packing.pack_sequences(docs, lambda: bpe.ByteBpe(rank_file))
+    assert pack(no_documents).count() == 0
+    once, twice = (pack(d).groupBy().sum("length").first()[0] for d in (odd_documents, odd_documents.union(odd_documents)))
+    assert twice == 2 * once
+
+
 @pytest.mark.parametrize("limits", [{}, {"max_tokens": 64, "max_segments": 3, "max_loss": 40, "prompt_col": "lang"}])
 def test_packing_places_every_id_once_within_the_limits(odd_documents, rank_file, limits):
     encoder = bpe.ByteBpe(rank_file)
