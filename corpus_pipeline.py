@@ -50,7 +50,7 @@ def cut_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Tokenize the documents and pack them into training sequences."""
     ranks = jobs.rank_file()
-    return packing.pack_sequences(docs, lambda: bpe.ByteBpe(ranks))
+    return packing.pack_sequences(docs, lambda: bpe.ByteBpe(ranks, added=bpe.END_OF_TEXT))
 
 
 STAGES = [
