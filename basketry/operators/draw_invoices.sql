@@ -1,4 +1,5 @@
--- Invoices per active day (seed 42): one draw u per day keyed by the day offset from the start;
+-- Invoices per active day (seed 42). Days with an invoice have probability q_0 each: drawn day by day if
+-- it is above 0.5, else as visits at random moments, by stretches of time in which one is expected. On such a day u is uniform below q_0;
 -- q_j = rate x p_invoice_by_nth[min(j, size - 1)] clamped to [0, 1]; n counts the k in 1..50 whose
 -- running product q_0 x ... x q_(k-1) exceeds u. Days with n = 0 are left out.
 WITH valid AS (
@@ -35,25 +36,49 @@ WITH valid AS (
     SELECT *, CASE WHEN loss_offset IS NULL THEN span
                    ELSE least(span, CASE WHEN stop THEN loss_offset - 1 ELSE loss_offset END) END AS last_offset
     FROM lost
-), days AS (
-    SELECT shopper_id, start_date, p_buy_by_year, p_invoice_by_nth AS m,
-           unnest(generate_series(0, last_offset)) AS t
+), years AS (
+    SELECT *, p_invoice_by_nth AS m, start_date + CAST(last_offset AS INTEGER) AS last_day,
+           unnest(generate_series(0, ((year(start_date + CAST(last_offset AS INTEGER)) * 12
+                                       + month(start_date + CAST(last_offset AS INTEGER)))
+                                      - (year(start_date) * 12 + month(start_date))) // 12)) AS y
     FROM cut
     WHERE last_offset >= 0
+), spans AS (
+    SELECT *, greatest(start_date, CAST(date_trunc('month', start_date) + to_months(CAST(12 * y AS INTEGER)) AS DATE)) AS from_day,
+           least(last_day, CAST(date_trunc('month', start_date) + to_months(CAST(12 * y + 12 AS INTEGER)) AS DATE) - 1) AS to_day,
+           p_buy_by_year[least(y + 1, len(p_buy_by_year))] AS rate
+    FROM years
 ), rated AS (
-    SELECT shopper_id, m, start_date + CAST(t AS INTEGER) AS day, (('0x' || substr(md5(concat_ws('|', '42', 'invoices', CAST(shopper_id AS VARCHAR), CAST(t AS VARCHAR))), 1, 13))::BIGINT / 4503599627370496.0::DOUBLE) AS u,
-           p_buy_by_year[least(greatest(CAST(floor(((year(start_date + CAST(t AS INTEGER)) * 12
-                                                      + month(start_date + CAST(t AS INTEGER)))
-                                                     - (year(start_date) * 12 + month(start_date))) / 12)
-                                              AS INTEGER), 0) + 1, len(p_buy_by_year))] AS rate
-    FROM days
+    SELECT *, date_diff('day', start_date, from_day) AS begins, date_diff('day', from_day, to_day) + 1 AS n_days,
+           least(greatest(rate * m[1], 0.0), 1.0) AS q
+    FROM spans
+), daily AS (
+    SELECT *, unnest(generate_series(0, n_days - 1)) AS t FROM rated WHERE q > 0.5
+), stretches AS (
+    SELECT *, -ln(1 - q) AS pace, unnest(generate_series(0, CAST(ceil(n_days * -ln(1 - q)) AS BIGINT) - 1)) AS c
+    FROM rated WHERE q > 0 AND q <= 0.5
+), visits AS (
+    SELECT *, unnest(generate_series(1, len(list_filter(
+               list_transform(range(0, 18), lambda k: list_sum(list_transform(range(0, k + 1), lambda i: exp(-1.0::DOUBLE) / factorial(CAST(i AS INTEGER))))),
+               lambda p: p <= (('0x' || substr(md5(concat_ws('|', '42', 'visits', CAST(shopper_id AS VARCHAR), CAST(y AS VARCHAR), CAST(c AS VARCHAR))), 1, 13))::BIGINT / 4503599627370496.0::DOUBLE))))) AS i
+    FROM stretches
+), buying AS (
+    SELECT shopper_id, t + begins AS t FROM daily WHERE (('0x' || substr(md5(concat_ws('|', '42', 'buys', CAST(shopper_id AS VARCHAR), CAST(t + begins AS VARCHAR))), 1, 13))::BIGINT / 4503599627370496.0::DOUBLE) < q
+    UNION
+    SELECT shopper_id, CAST(floor((c + (('0x' || substr(md5(concat_ws('|', '42', 'visit', CAST(shopper_id AS VARCHAR), CAST(y AS VARCHAR), CAST(c AS VARCHAR), CAST(i AS VARCHAR))), 1, 13))::BIGINT / 4503599627370496.0::DOUBLE)) / pace) AS BIGINT) + begins
+    FROM visits
+    WHERE floor((c + (('0x' || substr(md5(concat_ws('|', '42', 'visit', CAST(shopper_id AS VARCHAR), CAST(y AS VARCHAR), CAST(c AS VARCHAR), CAST(i AS VARCHAR))), 1, 13))::BIGINT / 4503599627370496.0::DOUBLE)) / pace) < n_days
+), drawn_days AS (
+    SELECT shopper_id, m, start_date + CAST(t AS INTEGER) AS day, rate,
+           (('0x' || substr(md5(concat_ws('|', '42', 'invoices', CAST(shopper_id AS VARCHAR), CAST(t AS VARCHAR))), 1, 13))::BIGINT / 4503599627370496.0::DOUBLE) * q AS u
+    FROM buying JOIN rated USING (shopper_id)
+    WHERE t >= begins AND t < begins + n_days
 ), counted AS (
     SELECT shopper_id, day, u,
            len(list_filter(
                list_transform(range(1, 51), lambda k: list_product(
                    list_transform(range(0, k), lambda j: least(greatest(rate * m[least(j, len(m) - 1) + 1], 0.0), 1.0)))),
                lambda pr: pr > u)) AS n
-    FROM rated
-    WHERE u < least(greatest(rate * m[1], 0.0), 1.0)
+    FROM drawn_days
 )
 SELECT shopper_id, day, u, CAST(n AS INTEGER) AS n_invoices FROM counted WHERE n > 0

@@ -220,8 +220,7 @@ def tenure_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def draw_invoices(spark: SparkSession, base_dir: str) -> DataFrame:
     cut = lifecycle.churn_cutoff(_valid_profiles(spark, base_dir), END, SEED).drop("u")
-    days = lifecycle.expand_days(lifecycle.spread(cut, "shopper_id")).withColumn("rate", lifecycle.tenure_rate_col())
-    return lifecycle.draw_invoices(days, SEED).select("shopper_id", "day", "u", "n_invoices")
+    return lifecycle.draw_invoices(lifecycle.spread(cut, "shopper_id"), SEED).select("shopper_id", "day", "u", "n_invoices")
 
 
 def expected_customer_activity(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,7 +2,10 @@
 
 import datetime as dt
 import hashlib
+import itertools
 import math
+import operator
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,30 +95,46 @@ def test_expand_days_covers_each_active_span(profiles):
     assert got == want
 
 
+def days_of_visits(p, year, n, q):
+    """Days of a tenure year with a visit, from one stretch of time after the other."""
+    pace, days, stretch = -math.log(1 - q), set(), 0
+    while stretch < n * pace:
+        u, visits, chance = u_py("visits", p[0], year, stretch), 0, math.exp(-1)
+        at_most = chance
+        while at_most <= u and visits < 18:
+            visits += 1
+            chance /= visits
+            at_most += chance
+        days |= {math.floor((stretch + u_py("visit", p[0], year, stretch, i)) / pace) for i in range(1, visits + 1)}
+        stretch += 1
+    return {d for d in days if d < n}
+
+
 def walk_invoices(p):
-    """Day by day: the draw of the day, then attempts while the running product stays above it."""
+    """Year by year: the days with an invoice, then attempts while the running product stays above the day's draw."""
     out = {}
     _, last = last_active(p)
-    if last is None:
-        return out
-    for t in range((last - p[1]).days + 1):
+    years = {}
+    for t in range((last - p[1]).days + 1 if last else 0):
         day = p[1] + dt.timedelta(days=t)
-        u = u_py("invoices", p[0], t)
-        prod, n = 1.0, 0
-        for q in qs(rate_on(p, day), p[4]):
-            prod *= q
-            if prod > u:
-                n += 1
-        if n:
-            out[(p[0], day)] = n
+        years.setdefault(((day.year - p[1].year) * 12 + day.month - p[1].month) // 12, []).append(t)
+    for year, offsets in years.items():
+        products = list(itertools.accumulate(qs(rate_on(p, p[1] + dt.timedelta(days=offsets[0])), p[4]), operator.mul))
+        q = products[0]
+        if q > 0.5:
+            days = [t for t in offsets if u_py("buys", p[0], t) < q]
+        else:
+            days = [offsets[0] + d for d in days_of_visits(p, year, len(offsets), q)] if q else []
+        for t in days:
+            u = u_py("invoices", p[0], t) * q
+            out[(p[0], p[1] + dt.timedelta(days=t))] = sum(x > u for x in products)
     return out
 
 
-def test_draw_invoices_matches_a_daily_walk(profiles):
+def test_draw_invoices_matches_a_walk_by_year(profiles):
     cut = lifecycle.churn_cutoff(profiles, END, SEED).drop("u")
-    days = lifecycle.expand_days(lifecycle.spread(cut, "shopper_id", 3)).withColumn(
-        "rate", lifecycle.tenure_rate_col())
-    got = {(r.shopper_id, r.day): r.n_invoices for r in lifecycle.draw_invoices(days, SEED).collect()}
+    got = {(r.shopper_id, r.day): r.n_invoices
+           for r in lifecycle.draw_invoices(lifecycle.spread(cut, "shopper_id", 3), SEED).collect()}
     want = {}
     for p in PROFILES:
         want.update(walk_invoices(p))
@@ -124,6 +143,31 @@ def test_draw_invoices_matches_a_daily_walk(profiles):
     assert {n for (s, _), n in got.items() if s == 7} == {1}
 
 
+@pytest.mark.parametrize("rates", [[0.03, 0.2], [0.5, 0.51], [0.45, 0.9]])
+def test_every_day_has_its_own_chance_of_an_invoice(spark, rates):
+    n = 600
+    shoppers = spark.range(n).select(
+        F.col("id").alias("shopper_id"), F.lit(dt.date(2021, 1, 15)).alias("start_date"), F.lit(dt.date(2022, 12, 31)).alias("last_active_date"),
+        F.array(*map(F.lit, rates)).alias("p_buy_by_year"), F.array(F.lit(1.0), F.lit(0.5)).alias("p_invoice_by_nth"))
+    days = lifecycle.draw_invoices(shoppers, 5).select("shopper_id", F.datediff("day", F.lit(dt.date(2022, 1, 1))).alias("t"), "n_invoices")
+    drawn = {0: [], 1: []}
+    for r in days.collect():
+        drawn[int(r.t >= 0)].append(r)
+    for year, (own, q, length) in enumerate(zip(drawn.values(), rates, (351, 365))):
+        total, bought = n * length, {(r.shopper_id, r.t) for r in own}
+        assert len(bought) == len(own)
+        sigma = math.sqrt(total * q * (1 - q))
+        assert abs(len(own) - total * q) < 5 * sigma
+        # Neighbouring days are independent, and so is the spread between shoppers.
+        both = sum((s, t + 1) in bought for s, t in bought)
+        assert abs(both - n * (length - 1) * q * q) < 5 * math.sqrt(total * q * q)
+        counts = Counter(s for s, _ in bought)
+        variance = sum((counts[s] - length * q) ** 2 for s in range(n)) / n
+        assert variance == pytest.approx(length * q * (1 - q), rel=0.2)
+        second = sum(r.n_invoices > 1 for r in own) / len(own)
+        assert second == pytest.approx(q * 0.5, abs=5 * math.sqrt(0.25 / len(own)))
+
+
 def expected_py(p):
     span = (END - p[1]).days
     close = min(max(p[3], 0.0), 1.0)

@@ -21,16 +21,18 @@ def physical_plan(df, capsys):
     return capsys.readouterr().out
 
 
-def test_day_expansion_follows_an_explicit_shopper_partitioning(spark, small_dir, capsys):
+def test_days_are_drawn_after_an_explicit_shopper_partitioning(spark, small_dir, capsys):
     plan = physical_plan(runs.generate_sales(spark, small_dir), capsys)
     lines = plan.splitlines()
-    expand = next(i for i, line in enumerate(lines) if "Generate explode(sequence(0" in line)
+    # The lowest expansion is that into tenure years; no row stands for a day without an invoice.
+    expand = max(i for i, line in enumerate(lines) if "Generate explode(" in line and "start_date" in line)
+    assert "Generate explode(sequence(0" not in plan
     below = "\n".join(lines[expand:])
     first_exchange = re.search(r"Exchange (\w+)\(([^)]*)\)[^,]*, (\w+)", below)
     assert first_exchange.group(1) == "hashpartitioning"
     assert first_exchange.group(2).startswith("shopper_id")
     assert first_exchange.group(3) == "REPARTITION_BY_NUM"
-    # Between the per-shopper gather and the day expansion there is no further shuffle.
+    # Between the per-shopper gather and that expansion there is no further shuffle.
     gather = next(i for i, line in enumerate(lines) if "collect_list" in line)
     assert not any("Exchange hashpartitioning" in line for line in lines[gather:expand])
 
