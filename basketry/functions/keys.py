@@ -132,6 +132,19 @@ def running_total(df: DataFrame, group_cols: list[str], order: list, value: str,
         .withColumn(out, F.col(out) + F.coalesce("_carried", F.lit(0))).drop("_part", "_pos", "_carried")
 
 
+def keyed_in_place(df: DataFrame) -> DataFrame:
+    """The rows and keys of ``keyed_rows``, without moving rows that occur once.
+
+    Only a hash of each row is shuffled, to find the rows that repeat.
+    """
+    marked = df.withColumn("_hash", F.xxhash64(*df.columns))
+    repeated = written(marked.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash"), "repeated_rows")
+    repeated = lookup(repeated)
+    single = marked.join(repeated, "_hash", "left_anti").drop("_hash").withColumn(
+        "_row_key", F.concat_ws("␟", row_key(df.columns), F.lit("1")))
+    return single.unionByName(keyed_rows(marked.join(repeated, "_hash", "left_semi").drop("_hash")))
+
+
 def keyed_rows(df: DataFrame, key_col: str = "_row_key", cols: list[str] | None = None) -> DataFrame:
     """Give every row of a bag a unique string key: its values plus its occurrence number."""
     cols = cols or df.columns

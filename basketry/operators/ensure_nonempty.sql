@@ -12,7 +12,7 @@ WITH cats AS (
     SELECT l.customer_id, l.invoice_id, count(*) AS n
     FROM invoice_lines l
     JOIN cats c ON l.product_id = c.product_id
-    WHERE c.pool <> 'refill'
+    WHERE c.pool IS DISTINCT FROM 'refill'
     GROUP BY l.customer_id, l.invoice_id
 ), fallback AS (
     SELECT (SELECT o.pool

@@ -26,7 +26,7 @@ WITH marked AS (
 ), rounded AS (
     SELECT *, CAST(round_even(x / 0.5::DOUBLE, 0) AS DOUBLE) * 0.5::DOUBLE AS r FROM x
 ), unit AS (
-    SELECT *, CASE WHEN category IN ('DEVICE', 'ACCESSORY', 'SPARE_PART', 'REFILL') THEN greatest(0.5::DOUBLE, r)
+    SELECT *, CASE WHEN category IN ('DEVICE', 'ACCESSORY', 'SPARE_PART', 'REFILL') THEN CASE WHEN r < 0.5::DOUBLE THEN 0.5::DOUBLE ELSE r END
                    ELSE r END AS unit_price
     FROM rounded
 )

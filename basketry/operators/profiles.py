@@ -79,8 +79,8 @@ def load_shopper_profiles(raw: DataFrame, end) -> tuple[DataFrame, DataFrame]:
     """Split a raw profile feed into (valid profiles, quarantine).
 
     Exact repeated rows count once; a shopper with two different remaining
-    rows is quarantined as ``conflict``; rows breaking a validation rule are
-    quarantined with the rule. Valid rows get start_date parsed to a date.
+    rows is quarantined as ``conflict`` alone; other rows breaking validation rules are
+    quarantined with each. Valid rows get start_date parsed to a date.
 
     The feed is deduplicated once and then summarised per shopper (row count,
     broken rules, the row itself); both steps aggregate map-side first, so
@@ -95,9 +95,9 @@ def load_shopper_profiles(raw: DataFrame, end) -> tuple[DataFrame, DataFrame]:
         F.count(F.lit(1)).alias("_rows"),
         *[F.max(F.array_contains("_rules", F.lit(rule))).alias(f"_{rule}") for rule in RULES],
         F.first(F.struct(*[c for c in PROFILE_COLUMNS if c != "shopper_id"])).alias("_row"))
-    flags = [F.when(F.col("_rows") > 1, F.lit("conflict"))] + [
-        F.when(F.col(f"_{rule}"), F.lit(rule)) for rule in RULES]
-    summary = per_id.withColumn("_rules", F.array_compact(F.array(*flags)))
+    flags = F.array_compact(F.array(*[F.when(F.col(f"_{rule}"), F.lit(rule)) for rule in RULES]))
+    # Rows that differ hide which one is right, so their own faults say nothing.
+    summary = per_id.withColumn("_rules", F.when(F.col("_rows") > 1, F.array(F.lit("conflict"))).otherwise(flags))
     quarantine = summary.select("shopper_id", F.explode("_rules").alias("rule"))
     valid = summary.where(F.size("_rules") == 0).select("shopper_id", "_row.*").withColumn(
         "start_date", parse_iso_date(F.col("start_date")))

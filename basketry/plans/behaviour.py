@@ -27,11 +27,9 @@ def reconcile_shopper_sales(shoppers: DataFrame, valid_profiles: DataFrame, reje
 
     reasons = rejected.groupBy("shopper_id").agg(F.array_sort(F.collect_set("rule")).alias("found"))
     counts = lines.groupBy("customer_id").agg(F.countDistinct("invoice_id").alias("n"))
-    # Rows that differ hide which one is right, so their own faults say nothing.
-    rules = "CASE WHEN array_contains(found, 'conflict') THEN array('conflict') ELSE found END"
     parts = part(shoppers, "shopper_id", in_master="true") \
         .unionByName(part(valid_profiles, "shopper_id", profile="'valid'")) \
-        .unionByName(part(reasons, "shopper_id", profile="'rejected'", rules=rules)) \
+        .unionByName(part(reasons, "shopper_id", profile="'rejected'", rules="found")) \
         .unionByName(part(counts, "customer_id", invoices="n"))
     return parts.groupBy("shopper_id").agg(
         F.max("in_master").alias("in_master"), F.coalesce(F.max("profile"), F.lit("missing")).alias("profile"),

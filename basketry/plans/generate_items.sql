@@ -64,7 +64,7 @@ WITH tagged AS (
               * (1.0::DOUBLE + 0.08::DOUBLE * (2.0::DOUBLE * v - 1.0::DOUBLE)) AS x
     FROM priced
 ), unit AS (
-    SELECT *, greatest(0.5::DOUBLE, CAST(round_even(x / 0.5::DOUBLE, 0) AS DOUBLE) * 0.5::DOUBLE) AS unit_price
+    SELECT *, CASE WHEN x IS NOT NULL THEN greatest(0.5::DOUBLE, CAST(round_even(x / 0.5::DOUBLE, 0) AS DOUBLE) * 0.5::DOUBLE) END AS unit_price
     FROM x
 )
 SELECT CAST(row_number() OVER (ORDER BY (('0x' || substr(md5(concat_ws('|', '42', 'shuffle', CAST(draw_key AS VARCHAR))), 1, 13))::BIGINT / 4503599627370496.0::DOUBLE), draw_key) AS BIGINT) AS product_id,

@@ -16,6 +16,9 @@ from basketry.functions.joins import lookup
 from basketry.operators.baskets import number_invoices
 from basketry.operators.catalog import CATEGORY_CODES, strip_ws
 from basketry.operators.lifecycle import expected_activity
+from basketry.operators.profiles import load_shopper_profiles
+from basketry.operators.repair import match_returns
+from basketry.sources.tables import written
 
 CATEGORY_COUNTS = {"DEVICE": "devices", "REFILL": "refills", "ACCESSORY": "accessories", "SPARE_PART": "spare_parts"}
 
@@ -108,10 +111,11 @@ def seq_gap_customers(lines: DataFrame) -> DataFrame:
     must never fall from number n - 1 to n, which an equi-join on
     (customer, n) checks. All steps are aggregations with partial
     aggregation or joins on (customer, number), so a customer with a huge
-    history is spread over many tasks.
+    history is spread over many tasks. A column ``_copies`` says how many lines a row stands for.
     """
+    copies = F.sum("_copies") if "_copies" in lines.columns else F.count(F.lit(1))
     per_inv = lines.groupBy("customer_id", "invoice_id").agg(
-        F.count(F.lit(1)).alias("_lines"), F.min("invoice_date").alias("_d")).withColumn("_num", _invoice_number())
+        copies.alias("_lines"), F.min("invoice_date").alias("_d")).withColumn("_num", _invoice_number())
     per_num = per_inv.groupBy("customer_id", "_num").agg(
         F.count(F.lit(1)).alias("_invoices"), F.sum("_lines").alias("_lines"),
         F.min("_d").alias("_min_d"), F.max("_d").alias("_max_d"))
@@ -129,14 +133,21 @@ def seq_gap_customers(lines: DataFrame) -> DataFrame:
     return out.select("customer_id", F.col("lines").cast("bigint"), F.coalesce(gap, F.lit(True)).alias("gap"))
 
 
-def dataset_integrity_report(lines: DataFrame, shoppers: DataFrame, products: DataFrame, stores: DataFrame,
-                             end, blocking: list[str] | None = None) -> DataFrame:
+def require_rules(report: DataFrame, blocking: list[str]) -> None:
+    """Raise ``IntegrityError`` when a rule named in ``blocking`` has violations in a written report."""
+    hit = report.where(F.col("rule").isin(*blocking) & (F.col("violations") > 0)).orderBy("rule").collect() if blocking else []
+    if hit:
+        raise IntegrityError("blocking rules violated: " + ", ".join(f"{r.rule}={r.violations}" for r in hit))
+
+
+def dataset_integrity_report(lines: DataFrame, shoppers: DataFrame, products: DataFrame, stores: DataFrame, end) -> DataFrame:
     """Violations per rule over the line rows, zero counts included.
 
-    Raises ``IntegrityError`` after computing the report when a rule named in
-    ``blocking`` has violations.
+    The lines are read once, to count equal ones; every rule runs on that written copy.
+    Write the report, then pass it to ``require_rules`` to stop a job on chosen rules.
     """
     end = as_date(end)
+    lines = written(lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("_copies")), "line_copies")
     shop = shoppers.select(F.col("shopper_id").alias("customer_id"), "signup_date", F.lit(True).alias("_known_c"))
     prod = lookup(products.select("product_id", F.lit(True).alias("_known_p")))
     st = lookup(stores.select("store_id", F.lit(True).alias("_known_s")))
@@ -157,9 +168,8 @@ def dataset_integrity_report(lines: DataFrame, shoppers: DataFrame, products: Da
         "bad_revenue": F.col("revenue").isNull() | (F.col("revenue") != 0.0),
         "id_mismatch": ~id_ok,
     }
-    counts = df.select(*[F.coalesce(c, F.lit(False)).alias(k) for k, c in flags.items()]).agg(
-        F.count(F.lit(1)).alias("_checked"),
-        *[F.sum(F.col(k).cast("bigint")).alias(k) for k in flags])
+    counts = df.select("_copies", *[F.coalesce(c, F.lit(False)).alias(k) for k, c in flags.items()]).agg(
+        F.sum("_copies").alias("_checked"), *[F.sum(F.when(F.col(k), F.col("_copies"))).alias(k) for k in flags])
     stacked = F.array(*[F.struct(F.lit(k).alias("rule"), F.coalesce(F.col(k), F.lit(0)).cast("bigint")
                                  .alias("violations")) for k in flags])
     per_rule = counts.select(F.explode(stacked).alias("r"), F.col("_checked").alias("checked")) \
@@ -170,7 +180,7 @@ def dataset_integrity_report(lines: DataFrame, shoppers: DataFrame, products: Da
     # window sorts a customer's history and nothing is joined back to the lines.
     store = F.coalesce("store_id", F.lit(-1))
     per_invoice = lines.groupBy("invoice_id").agg(
-        F.count(F.lit(1)).alias("_n"),
+        F.sum("_copies").alias("_n"),
         ((F.min("customer_id") != F.max("customer_id")) | (F.min("invoice_date") != F.max("invoice_date"))
          | (F.min(store) != F.max(store))).alias("_mixed"))
     mixed = per_invoice.agg(
@@ -181,14 +191,10 @@ def dataset_integrity_report(lines: DataFrame, shoppers: DataFrame, products: Da
         F.lit("seq_gap").alias("rule"),
         F.coalesce(F.sum(F.when(F.col("gap"), F.col("lines"))), F.lit(0)).cast("bigint").alias("violations"),
         F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("checked"))
-    report = per_rule.unionByName(mixed).unionByName(gaps).unionByName(
-        repeated_rows(lines, "violations", "checked").select(F.lit("repeated_rows").alias("rule"),
-                                                             "violations", "checked"))
-    if blocking:
-        hit = report.where(F.col("rule").isin(*blocking) & (F.col("violations") > 0)).collect()
-        if hit:
-            raise IntegrityError("blocking rules violated: " + ", ".join(f"{r.rule}={r.violations}" for r in hit))
-    return report
+    repeats = lines.agg(F.lit("repeated_rows").alias("rule"), *[
+        F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(name)
+        for n, name in ((F.col("_copies") - 1, "violations"), (F.col("_copies"), "checked"))])
+    return per_rule.unionByName(mixed).unionByName(gaps).unionByName(repeats)
 
 
 def customer_lifetime_summary(lines: DataFrame, shoppers: DataFrame, products: DataFrame, end) -> DataFrame:
@@ -412,3 +418,36 @@ def store_share_by_channel(lines: DataFrame, products: DataFrame, stores: DataFr
         "month", "channel", "invoices", "lines", "list_value",
         (F.col("invoices") / F.sum("invoices").over(month)).alias("invoice_share"),
         F.when(value_total != 0, F.col("list_value") / value_total).alias("value_share"))
+
+
+def returns_by_product(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Purchases of each product in each store, how many of them came back and after how many days.
+
+    ``lines`` are repaired sales. A line's store is the smallest on its invoice.
+    A returned purchase counts where it was bought; a return without a
+    purchase counts where it was made, in ``unmatched_returns``.
+    """
+    stores = written(lines.groupBy("invoice_id").agg(F.min("store_id").alias("store_id")), "invoice_stores")
+    returns = written(match_returns(lines), "matched_returns")
+    matched = F.col("purchase_invoice_id").isNotNull()
+    returns = returns.select("product_id", F.coalesce("purchase_invoice_id", "return_invoice_id").alias("invoice_id"),
+                             F.lit(0).alias("purchases"), matched.cast("int").alias("returned"), "days_kept", (~matched).cast("int").alias("unmatched"))
+    bought = lines.where("quantity > 0").selectExpr("product_id", "invoice_id", "1 purchases", "0 returned", "cast(null as int) days_kept", "0 unmatched")
+    moves = bought.unionByName(returns).join(stores, "invoice_id").groupBy("product_id", "store_id").agg(
+        *[F.sum(c).alias(c) for c in ("purchases", "returned", "unmatched")], F.avg("days_kept").alias("mean_days_kept"))
+    categories = lookup(products.select("product_id", "category"))
+    return moves.join(categories, "product_id", "left").select(
+        "product_id", "store_id", "category", "purchases", "returned",
+        F.when(F.col("purchases") > 0, F.col("returned") / F.col("purchases")).alias("return_share"), "mean_days_kept",
+        F.col("unmatched").alias("unmatched_returns"))
+
+
+def rejected_profile_report(profiles: DataFrame, shoppers: DataFrame, end) -> DataFrame:
+    """Shoppers whose profiles a sales run sets aside, by broken rule and sign-up month, with their share of that month."""
+    months = shoppers.select("shopper_id", F.trunc("signup_date", "month").alias("signup_month"))
+    rejected = load_shopper_profiles(profiles, end)[1]
+    every = profiles.select("shopper_id").distinct().select("shopper_id", F.lit(None).cast("string").alias("rule"))
+    counts = every.unionByName(rejected).join(months, "shopper_id", "left").groupBy("signup_month", "rule").agg(F.count(F.lit(1)).alias("_n"))
+    total = F.max(F.when(F.col("rule").isNull(), F.col("_n"))).over(Window.partitionBy("signup_month"))
+    return counts.withColumn("profiles", total).where("rule is not null").select(
+        "rule", "signup_month", F.col("_n").alias("shoppers"), "profiles", (F.col("_n") / F.col("profiles")).alias("share"))

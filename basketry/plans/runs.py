@@ -19,7 +19,7 @@ from basketry.operators import attribute_lists, baskets, catalog, customers, lif
 from basketry.operators import repair, sampling
 from basketry.plans import customers as customer_plans
 from basketry.plans import items as item_plans
-from basketry.plans import behaviour, models, reports
+from basketry.plans import behaviour, models, release, reports
 from basketry.plans.dataset import DatasetSettings
 from basketry.plans.dataset import generate_dataset as build_dataset
 from basketry.plans.sales import extend_sales, generate_sales_in_batches, simulate_sales
@@ -351,6 +351,12 @@ def generate_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return _written(simulate_sales(valid, pools, END, SEED), folder, "invoice_lines")
 
 
+def extend_product_master(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The delivered master with the catalog's new products, written and read back."""
+    tables = [_t(spark, base_dir, name) for name in ("product_master", "catalog_variants", "price_ranges", "brand_multipliers")]
+    return _written(item_plans.extend_product_master(*tables, SEED), new_run_dir(spark, "extended_items"), "product_master")
+
+
 # Reports over the delivered fact and masters.
 
 def late_line_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -365,11 +371,14 @@ def basket_composition(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.basket_composition(_t(spark, base_dir, "invoice_lines"), _t(spark, base_dir, "product_master"))
 
 
-def dataset_integrity_report(spark: SparkSession, base_dir: str) -> DataFrame:
+def dataset_integrity_report(spark: SparkSession, base_dir: str, blocking: tuple[str, ...] = ()) -> DataFrame:
+    """The report, written and read back; then violations of a ``blocking`` rule fail the job."""
     report = reports.dataset_integrity_report(
         _t(spark, base_dir, "invoice_lines"), _t(spark, base_dir, "shoppers"),
         _t(spark, base_dir, "product_master"), _t(spark, base_dir, "stores"), END)
-    return _written(report, new_run_dir(spark, "integrity"), "report")
+    report = _written(report, new_run_dir(spark, "integrity"), "report")
+    reports.require_rules(report, list(blocking))
+    return report
 
 
 def customer_lifetime_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -438,6 +447,21 @@ def repair_sales_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     return _repaired(spark, base_dir, new_run_dir(spark, "repair"))
 
 
+def share_dataset(spark: SparkSession, base_dir: str, secret: str = "trial key", out_dir: str | None = None) -> DataFrame:
+    """The released sales. Choose a secret of your own for data that leaves the house."""
+    tables = [_t(spark, base_dir, name) for name in ("shoppers", "product_master", "contact_words")]
+    lines = _repaired(spark, base_dir, new_run_dir(spark, "repair"))
+    return release.share_dataset(lines, *tables, secret, out_dir or new_run_dir(spark, "release"))["sales"]
+
+
+def returns_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.returns_by_product(_repaired(spark, base_dir, new_run_dir(spark, "repair")), _t(spark, base_dir, "product_master"))
+
+
+def rejected_profile_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.rejected_profile_report(_t(spark, base_dir, "shopper_profiles"), _t(spark, base_dir, "shoppers"), END)
+
+
 def extend_sales_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """One more year of sales for every shopper, added to the repaired fact as a partition of its own."""
     folder = new_run_dir(spark, "extended_sales")

@@ -3,22 +3,29 @@
 from basketry.operators.attribute_lists import AttributeLists, universe_of_lists
 from basketry.plans.items import generate_items
 
+# An invented shop.
+LISTS = AttributeLists(
+    device_brands=("Nimbus", "Tarn"), refill_brands=("Tarn", "Vesper", "Oriel"),
+    devices=("Mist Column", "Mist Pebble", "Desk Plume"), accessories=("Felt Coaster", "Shelf Hook"),
+    spare_parts=("Filter Disc",), scents=("Fig", "Cedar", "Rain", "Tea"), refill_grams=(15, 40),
+    bulk_refills=(("Oriel", "Tea", 600, "(Canister)"), ("Tarn", "Fig", 900, None)))
 
-def test_default_lists_give_a_full_master(spark):
-    universe = universe_of_lists(spark)
+
+def test_lists_give_a_full_master(spark):
+    universe = universe_of_lists(spark, LISTS)
     rows = universe.collect()
-    assert len(rows) == len(set(rows)) == 3 * (5 + 10 + 8) + 5 * 10 * 5 + 3
-    assert {r.brand for r in rows if r.category != "REFILL"} == {"AromaDrive", "BreezeLine", "FreshNest"}
-    assert "AromaWave Refill Liquid Lavender 500 (Industrial)" in {r.product_name for r in rows if r.is_bulk}
-    ranges = spark.createDataFrame([("DEVICE", 180.0, 650.0), ("ACCESSORY", 12.0, 75.0), ("SPARE_PART", 18.0, 140.0)],
-                                   "category string, lo double, hi double")
-    items = generate_items(universe, ranges, spark.createDataFrame([], "brand string, multiplier double"), 1).collect()
-    assert sorted(i.product_id for i in items) == list(range(1, 99))
+    assert len(rows) == len(set(rows)) == 2 * (3 + 2 + 1) + 3 * 4 * 2 + 2
+    assert {r.brand for r in rows if r.category != "REFILL"} == {"Nimbus", "Tarn"}
+    assert "Oriel Refill Liquid Tea 600 (Canister)" in {r.product_name for r in rows if r.is_bulk}
+    ranges = spark.createDataFrame([("DEVICE", 90.0, 310.0), ("ACCESSORY", 5.0, 25.0)], "category string, lo double, hi double")
+    counts = {"device": 4, "accessory": 2, "spare_part": 1, "refill": 20, "bulk_refill": 1}
+    items = generate_items(universe, ranges, spark.createDataFrame([], "brand string, multiplier double"), 1, counts).collect()
+    assert sorted(i.product_id for i in items) == list(range(1, 29))
     assert {i.product_name for i in items} <= {r.product_name for r in rows}
+    assert {i.category for i in items if i.unit_price is None} == {"SPARE_PART"}
 
 
 def test_empty_lists_leave_products_out(spark):
-    lists = AttributeLists(device_brands=("A",), refill_brands=(), devices=("Pod",), accessories=(), spare_parts=(),
-                           bulk_refills=(("B", "Mint", 400, None),))
+    lists = AttributeLists(device_brands=("A",), devices=("Pod",), scents=("Fig",), bulk_refills=(("B", "Mint", 400, None),))
     assert sorted(tuple(r) for r in universe_of_lists(spark, lists).collect()) == [
         ("A Pod", "A", "DEVICE", None, False), ("B Refill Liquid Mint 400", "B", "REFILL", 400, True)]

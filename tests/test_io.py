@@ -1,5 +1,6 @@
 """CSV sinks and loader, committed batches and arrival-time appends."""
 
+import csv
 import datetime as dt
 import glob
 import os
@@ -50,8 +51,7 @@ def test_master_round_trip_keeps_values_and_key_order(spark, scratch_dir, multis
     back = csv_io.read_csv(spark, out, csv_io.SHOPPER_SCHEMA)
     assert multiset(back) == multiset(df)
     files = data_lines(out)
-    assert all(f[0] == ",".join(csv_io.SHOPPER_COLUMNS) for f in files if f)
-    ids = [int(line.split(",")[0]) for f in files for line in f[1:] if line[:1].isdigit()]
+    ids = [int(line.split(",")[0]) for f in files for line in f if line[:1].isdigit()]
     assert ids == sorted(ids)
     text = "\n".join("\n".join(f) for f in files)
     assert ',"",' in text and '2021-05-06T07:08:09.123456Z' in text and " Ann " in text
@@ -162,3 +162,22 @@ def test_arrivals_land_exactly_once_across_runs_and_restarts(spark, scratch_dir,
         os.remove(os.path.join(out, "progress", "commits", name))
     arrivals.append_arrivals(spark, log, LINES_SCHEMA, out)
     assert multiset(arrivals.appended_fact(spark, out, LINES_SCHEMA)) == both
+
+
+def test_master_has_one_header_over_all_part_files(spark, scratch_dir, multiset):
+    rows = spark.range(2000).selectExpr("id % 1009 * 2 + id div 1009 AS product_id", "concat('n', id, if(id % 7 = 0, '\\n,', '')) AS product_name",
+                                        "'b' AS brand", "'DEVICE' AS category", "cast(null as int) AS gramm_g", "1.5D AS unit_price")
+    out = os.path.join(scratch_dir, "master")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        csv_io.write_master(rows, out, "product_id")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = sorted(glob.glob(os.path.join(out, "**", "*.csv"), recursive=True))
+    assert len(files) > 4
+    text = "".join(open(f, encoding="utf-8", newline="").read() for f in files)
+    lines = list(csv.reader(text.splitlines(keepends=True)))
+    assert lines[0] == csv_io.ITEM_COLUMNS and lines.count(lines[0]) == 1
+    keys = [int(line[0]) for line in lines[1:]]
+    assert keys == sorted(keys) and len(keys) == 2000
+    assert multiset(csv_io.read_csv(spark, out, csv_io.ITEM_SCHEMA)) == multiset(rows)

@@ -1,9 +1,14 @@
 """Reports on small tables worked out by hand."""
 
 import datetime as dt
+import glob
+import os
 
+import pytest
+
+from basketry.operators import baskets
 from basketry.operators.profiles import load_shopper_profiles
-from basketry.plans import reports, sales
+from basketry.plans import customers, reports, runs, sales
 
 
 def test_returned_devices_are_no_longer_owned(spark):
@@ -34,3 +39,59 @@ def test_every_shopper_is_simulated_or_rejected_with_a_rule(spark, data_root, sc
     assert rejected.where("rule is null").count() == 0 and rejected.count() > 0
     ids = [{r[0] for r in df.select("shopper_id").distinct().collect()} for df in (valid, rejected, profiles)]
     assert not ids[0] & ids[1] and ids[0] | ids[1] == ids[2]
+
+
+def _save(folder, **tables):
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_integrity_report_is_written_before_a_blocking_rule_fails_the_job(spark, scratch_dir):
+    day, later = dt.date(2024, 3, 1), dt.date(2024, 3, 2)
+    lines = [("1-20240301-000001", 1, day, 7, 1, 0.0, 5, None)] * 3 + [
+        ("1-20240302-000003", 1, later, 8, 1, 0.0, 5, None), ("2-20240302-000001", 2, later, 9, -1, None, None, None)]
+    _save(scratch_dir, invoice_lines=spark.createDataFrame(
+        lines, "invoice_id string, customer_id long, invoice_date date, product_id long, quantity int, revenue double, store_id long, loaded_at timestamp"),
+        shoppers=spark.createDataFrame([(1, later)], "shopper_id long, signup_date date"),
+        product_master=spark.createDataFrame([(7,), (8,)], "product_id long"), stores=spark.createDataFrame([(5,)], "store_id long"))
+    want = {"unknown_customer": 1, "unknown_product": 1, "unknown_store": 1, "before_signup": 3, "after_end": 0, "bad_quantity": 1,
+            "bad_revenue": 1, "id_mismatch": 0, "mixed_invoice": 0, "seq_gap": 4, "repeated_rows": 2}
+    got = runs.dataset_integrity_report(spark, scratch_dir, blocking=("after_end",)).collect()
+    assert {r.rule: r.violations for r in got} == want and {r.checked for r in got} == {5}
+    pattern = os.path.join(spark.conf.get("spark.checkpoint.dir"), "runs", "integrity-*", "report")
+    before = set(glob.glob(pattern))
+    with pytest.raises(reports.IntegrityError, match="seq_gap=4"):
+        runs.dataset_integrity_report(spark, scratch_dir, blocking=("seq_gap", "after_end"))
+    (written,) = set(glob.glob(pattern)) - before
+    assert {r.rule: r.violations for r in spark.read.parquet(written).collect()} == want
+
+
+def test_invoice_headers(spark):
+    day = dt.date(2024, 3, 1)
+    lines = spark.createDataFrame(
+        [("a", 1, day, 7, 5), ("a", 1, day, 8, 5), ("a", 1, day, 8, 5), ("a", 1, day, 99, 5), ("b", 2, day, 10, None)],
+        "invoice_id string, customer_id long, invoice_date date, product_id long, store_id long")
+    products = spark.createDataFrame([(7, "DEVICE"), (8, "REFILL"), (10, "ACCESSORY")], "product_id long, category string")
+    got = {r.invoice_id: r.asDict() for r in reports.invoice_headers(lines, products).collect()}
+    assert got.keys() == {"a", "b"} and got["a"]["customer_id"] == 1 and got["a"]["store_id"] == 5
+    assert [got["a"][c] for c in ("devices", "refills", "accessories", "spare_parts")] == [1, 2, 0, 0]
+    assert [got["b"][c] for c in ("devices", "refills", "accessories", "spare_parts", "store_id")] == [0, 0, 1, 0, None]
+
+
+def test_a_product_of_another_category_keeps_its_basket(spark):
+    lines = spark.createDataFrame([(1, "a", 1), (1, "b", 2), (1, "c", 99)], "customer_id long, invoice_id string, product_id long")
+    products = spark.createDataFrame([(1, "SERVICE"), (2, "REFILL"), (3, "DEVICE")], "product_id long, category string")
+    for empty, refill in (["refill"], "device"), ([], None):
+        got = {r.invoice_id: (r.fallback_pool, r.line_count) for r in baskets.ensure_nonempty(lines, products, 1, empty).collect()}
+        assert got == {"a": (None, 1), "b": (refill, 1), "c": ("device" if empty else "refill", 1)}
+
+
+def test_missing_contacts_carry_the_marker(spark, small_dir):
+    words = spark.read.parquet(f"{small_dir}/contact_words.parquet")
+    plain, marked = (customers.generate_customers(spark, words, 300, "2020-01-01", "2020-03-01", 1, blank=b).orderBy("customer_id").collect()
+                     for b in (None, "n/a"))
+    fields = ["first_name", "last_name", "email", "phone"]
+    assert [tuple("n/a" if v is None else v for v in r) for r in plain] == [tuple(r) for r in marked]
+    assert all(any(r[f] is None for r in plain) for f in fields)
+    assert [r.customer_id for r in plain] == list(range(1, 301))
+    assert [r.created_at for r in plain] == sorted(r.created_at for r in plain)

@@ -13,7 +13,7 @@ from basketry.plans import runs
 from basketry.plans.dataset import DatasetSettings, generate_dataset
 from basketry.plans.reports import seq_gap_customers
 from basketry.plans.sales import generate_sales_in_batches, simulate_sales
-from basketry.sources import csv_io
+from basketry.sources import csv_io, versions
 from basketry.sources.tables import read_table
 
 END = "2025-12-31"
@@ -83,7 +83,7 @@ def test_whole_dataset_keeps_its_foreign_keys(spark, small_dir, scratch_dir):
     tables = generate_dataset(spark, t["catalog_variants"], t["price_ranges"], t["brand_multipliers"],
                               t["contact_words"], t["profile_menus"], t["stores"], out, settings)
     for name in ["items.csv", "customers.csv", "sales.csv"]:
-        assert os.path.isdir(os.path.join(out, name))
+        assert os.path.isdir(os.path.join(versions.published(spark, out), name))
     items = tables["items"].collect()
     customers = {r.customer_id: r.created_at for r in tables["customers"].collect()}
     sales = tables["sales"]
