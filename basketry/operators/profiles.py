@@ -15,6 +15,7 @@ from basketry.functions.arrays import array_total
 from basketry.functions.dates import as_date, parse_iso_date
 from basketry.functions.draws import pick_index, uniform
 from basketry.functions.joins import lookup
+from basketry.sources.checked import write_checked
 
 ARRAY_PARAMS = ["p_buy_by_year", "p_invoice_by_nth", "p_device_by_nth", "refill_count_probs"]
 SCALAR_PARAMS = ["p_close_day", "p_accessory_invoice", "p_spare_part_invoice"]
@@ -75,7 +76,8 @@ def validate_profiles(profiles: DataFrame, end) -> DataFrame:
     return rules.distinct()
 
 
-def load_shopper_profiles(raw: DataFrame, end) -> tuple[DataFrame, DataFrame]:
+def load_shopper_profiles(raw: DataFrame, end, folder: str | None = None,
+                          blocking: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Split a raw profile feed into (valid profiles, quarantine).
 
     Exact repeated rows count once; a shopper with two different remaining
@@ -86,6 +88,10 @@ def load_shopper_profiles(raw: DataFrame, end) -> tuple[DataFrame, DataFrame]:
     broken rules, the row itself); both steps aggregate map-side first, so
     a shopper repeated many times costs one row per task. Valid profiles and
     the quarantine are two projections of that one summary.
+
+    With a ``folder`` the summary is written there as ``profiles``, so that the feed is read
+    once however often the results are used, and ``profiles-checks`` gets the
+    shoppers per rule. A rule named in ``blocking`` then fails the job if any shopper breaks it.
     """
     rows = raw.select(*PROFILE_COLUMNS).distinct()
     start = F.col("start_date")
@@ -98,6 +104,9 @@ def load_shopper_profiles(raw: DataFrame, end) -> tuple[DataFrame, DataFrame]:
     flags = F.array_compact(F.array(*[F.when(F.col(f"_{rule}"), F.lit(rule)) for rule in RULES]))
     # Rows that differ hide which one is right, so their own faults say nothing.
     summary = per_id.withColumn("_rules", F.when(F.col("_rows") > 1, F.array(F.lit("conflict"))).otherwise(flags))
+    if folder:
+        rules = {rule: F.array_contains("_rules", F.lit(rule)) for rule in ["conflict", *RULES]}
+        summary = write_checked(summary.select("shopper_id", "_row", "_rules"), folder, "profiles", rules, blocking)
     quarantine = summary.select("shopper_id", F.explode("_rules").alias("rule"))
     valid = summary.where(F.size("_rules") == 0).select("shopper_id", "_row.*").withColumn(
         "start_date", parse_iso_date(F.col("start_date")))

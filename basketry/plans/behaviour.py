@@ -12,7 +12,8 @@ from basketry.functions.arrays import count_up
 from basketry.functions.dates import as_date, month_index, tenure_year
 from basketry.functions.joins import lookup
 from basketry.functions.keys import running_total
-from basketry.plans.reports import CATEGORY_COUNTS, invoice_headers
+from basketry.operators.catalog import strip_ws
+from basketry.plans.reports import CATEGORY_COUNTS, invoice_headers, well_formed_email
 from basketry.sources.tables import written
 
 # Months without a purchase after which an active shopper is dormant.
@@ -223,3 +224,28 @@ def refill_demand_forecast(lines: DataFrame, products: DataFrame, stores: DataFr
     return last_year.join(open_stores, "store_id").withColumn("_m", months) \
         .where("closed_on is null or closed_on >= _m.month").select(
             "product_id", "store_id", "_m.month", (F.col("last_year_units") * F.col("_m.share")).alias("units"), "last_year_units")
+
+
+def refill_reminders(lines: DataFrame, shoppers: DataFrame, products: DataFrame, month) -> DataFrame:
+    """Shoppers whose next refill falls due in the month that begins on ``month``, and how to reach them.
+
+    ``lines`` are repaired sales. ``usual_days`` is the median of the days between a shopper's days
+    with a refill, so two such days are needed. The refill named is the one bought most often, of
+    equals the smallest id. Only channels with consent and a usable contact count; a shopper without any is left out.
+    """
+    month = as_date(month)
+    refills = lookup(products.where("category = 'REFILL'").select("product_id"))
+    bought = lines.where((F.col("quantity") > 0) & (F.col("invoice_date") < month)).join(refills, "product_id", "left_semi")
+    counts = written(bought.groupBy("customer_id", "invoice_date", "product_id").agg(F.count(F.lit(1)).alias("_n")), "refill_days")
+    before = F.lag("invoice_date").over(Window.partitionBy("customer_id").orderBy("invoice_date"))
+    rhythm = counts.select("customer_id", "invoice_date").distinct().withColumn("_gap", F.datediff("invoice_date", before)) \
+        .groupBy("customer_id").agg(F.max("invoice_date").alias("last_refill_date"), F.median("_gap").alias("usual_days"))
+    favourite = counts.groupBy("customer_id", "product_id").agg(F.sum("_n").alias("_n")) \
+        .groupBy("customer_id").agg(F.min_by("product_id", F.struct(-F.col("_n"), F.col("product_id"))).alias("product_id"))
+    due = rhythm.withColumn("due_date", F.date_add("last_refill_date", F.ceil("usual_days").cast("int"))) \
+        .where((F.col("due_date") >= month) & (F.col("due_date") < F.add_months(month, 1)))
+    usable = {"email": well_formed_email(), **{c: strip_ws(F.col("phone")) != "" for c in ("sms", "call")}}
+    channels = F.array_compact(F.array(*[F.when((F.col(f"{c}_opt_in") == 1) & ok, F.lit(c)) for c, ok in usable.items()]))
+    people = shoppers.select(F.col("shopper_id").alias("customer_id"), channels.alias("channels")).where(F.size("channels") > 0)
+    return due.join(people, "customer_id").join(favourite, "customer_id").select(
+        F.col("customer_id").alias("shopper_id"), "last_refill_date", "usual_days", "due_date", "product_id", "channels")

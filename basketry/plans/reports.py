@@ -277,6 +277,12 @@ def catalog_quality_report(catalog: DataFrame) -> DataFrame:
         F.lit("repeated_rows").alias("rule"), "rows", "total"))
 
 
+def well_formed_email() -> F.Column:
+    """Whether the column ``email``, without white space around it, has one @ and a dot after it."""
+    email = strip_ws(F.col("email"))
+    return email.rlike("^[^@]+@[^@]+$") & F.substring_index(email, "@", -1).contains(".")
+
+
 def contact_quality_report(shoppers: DataFrame) -> DataFrame:
     """Shoppers per (field, issue): missing, blank, padded, malformed e-mails, consent without contact."""
     def blank(c):
@@ -285,14 +291,12 @@ def contact_quality_report(shoppers: DataFrame) -> DataFrame:
     def padded(c):
         return F.col(c).isNotNull() & ~blank(c) & (F.col(c) != strip_ws(F.col(c)))
 
-    email = strip_ws(F.col("email"))
-    well_formed = email.rlike("^[^@]+@[^@]+$") & F.substring_index(email, "@", -1).contains(".")
     checks = []
     for field in ["first_name", "last_name", "email", "phone"]:
         checks += [(field, "null", F.col(field).isNull()), (field, "blank", blank(field)),
                    (field, "padded", padded(field))]
         if field == "email":
-            checks += [(field, "malformed", F.col(field).isNotNull() & ~well_formed),
+            checks += [(field, "malformed", F.col(field).isNotNull() & ~well_formed_email()),
                        (field, "not_lower", F.col(field) != F.lower(F.col(field)))]
     missing = {"email_opt_in": "email", "sms_opt_in": "phone", "call_opt_in": "phone"}
     for flag, contact in missing.items():

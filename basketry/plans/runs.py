@@ -189,8 +189,8 @@ def validate_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def load_shopper_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid profiles, written beside the quarantine of the others with their rules, and read back."""
-    valid, quarantine = profiles.load_shopper_profiles(_t(spark, base_dir, "shopper_profiles"), END)
     folder = new_run_dir(spark, "profiles")
+    valid, quarantine = profiles.load_shopper_profiles(_t(spark, base_dir, "shopper_profiles"), END, folder)
     _written(quarantine, folder, "quarantine")
     return _written(valid, folder, "valid")
 
@@ -345,8 +345,8 @@ def ensure_nonempty(spark: SparkSession, base_dir: str, empty_pools: tuple[str,
 def generate_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """The simulated fact, written beside the profiles that were rejected with their rules, and read back."""
     pools = baskets.index_pools(_t(spark, base_dir, "product_master"), _t(spark, base_dir, "stores"))
-    valid, rejected = profiles.load_shopper_profiles(_t(spark, base_dir, "shopper_profiles"), END)
     folder = new_run_dir(spark, "sales")
+    valid, rejected = profiles.load_shopper_profiles(_t(spark, base_dir, "shopper_profiles"), END, folder)
     _written(rejected, folder, "rejected_profiles")
     return _written(simulate_sales(valid, pools, END, SEED), folder, "invoice_lines")
 
@@ -454,6 +454,11 @@ def share_dataset(spark: SparkSession, base_dir: str, secret: str = "trial key",
     return release.share_dataset(lines, *tables, secret, out_dir or new_run_dir(spark, "release"))["sales"]
 
 
+def refill_reminders(spark: SparkSession, base_dir: str) -> DataFrame:
+    return behaviour.refill_reminders(_repaired(spark, base_dir, new_run_dir(spark, "repair")), _t(spark, base_dir, "shoppers"),
+                                      _t(spark, base_dir, "product_master"), NEXT_START)
+
+
 def returns_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.returns_by_product(_repaired(spark, base_dir, new_run_dir(spark, "repair")), _t(spark, base_dir, "product_master"))
 

@@ -5,9 +5,10 @@ import datetime as dt
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from basketry.sources import csv_io
+from basketry.sources import checked, csv_io
 from basketry.sources.commits import CommitRecord
 from basketry.streaming import arrivals
 
@@ -181,3 +182,17 @@ def test_master_has_one_header_over_all_part_files(spark, scratch_dir, multiset)
     keys = [int(line[0]) for line in lines[1:]]
     assert keys == sorted(keys) and len(keys) == 2000
     assert multiset(csv_io.read_csv(spark, out, csv_io.ITEM_SCHEMA)) == multiset(rows)
+
+
+def test_checks_are_counted_while_rows_are_written(spark, scratch_dir):
+    rows = spark.range(100).repartition(4)
+    rules = {"odd": F.col("id") % 2 == 1, "large": F.col("id") > 1000, "unknown": F.lit(None).cast("boolean")}
+    assert checked.write_checked(rows, scratch_dir, "a", rules, ("large",)).count() == 100
+    report = lambda name: {tuple(r) for r in spark.read.parquet(os.path.join(scratch_dir, f"{name}-checks")).collect()}
+    assert report("a") == {("odd", 50, 100), ("large", 0, 100), ("unknown", 0, 100)}
+    with pytest.raises(checked.BlockedWriteError, match="odd=50"):
+        checked.write_checked(rows, scratch_dir, "b", rules, ("odd", "large"))
+    assert report("b") == report("a") and spark.read.parquet(os.path.join(scratch_dir, "b")).count() == 100
+    assert checked.write_checked(rows.where("id < 0"), scratch_dir, "c", rules, ("odd",)).count() == 0
+    assert report("c") == {("odd", 0, 0), ("large", 0, 0), ("unknown", 0, 0)}
+    assert checked.write_checked(spark.createDataFrame([], "id long"), scratch_dir, "d", rules).count() == 0
