@@ -7,8 +7,8 @@ import os
 import pytest
 
 from basketry.operators import baskets
-from basketry.operators.profiles import load_shopper_profiles
-from basketry.plans import customers, reports, runs, sales
+from basketry.operators.profiles import load_shopper_profiles, validate_profiles
+from basketry.plans import customers, items, reports, runs, sales
 
 
 def test_returned_devices_are_no_longer_owned(spark):
@@ -95,3 +95,30 @@ def test_missing_contacts_carry_the_marker(spark, small_dir):
     assert all(any(r[f] is None for r in plain) for f in fields)
     assert [r.customer_id for r in plain] == list(range(1, 301))
     assert [r.created_at for r in plain] == sorted(r.created_at for r in plain)
+
+
+def test_new_products_join_the_master_once(spark):
+    catalog = spark.createDataFrame(
+        [("Old", "x", "DEVICE", None, False)] + [("New", "b", "REFILL", 20, False)] * 2 + [("New", "a", "REFILL", g, False) for g in (None, 20)]
+        + [("Tie", "b", "DEVICE", None, False), ("Tie", "a", "SPARE_PART", None, False), ("Odd", "a", "SERVICE", None, False)],
+        "product_name string, brand string, category string, gramm_g int, is_bulk boolean")
+    master = spark.createDataFrame([(4, "Old", "o", "DEVICE", None, 7.0), (9, "Old", "p", "DEVICE", None, 8.0)],
+                                   "product_id long, product_name string, brand string, category string, gramm_g int, unit_price double")
+    ranges = spark.createDataFrame([("DEVICE", 90.0, 310.0)], "category string, lo double, hi double")
+    brands = spark.createDataFrame([], "brand string, multiplier double")
+    once = items.extend_product_master(master, catalog, ranges, brands, 1)
+    rows = sorted(once.collect())
+    assert rows[:2] == master.collect() and [r.product_id for r in rows] == [4, 9, 10, 11]
+    new = {r.product_name: r for r in rows[2:]}
+    assert (new["New"].brand, new["New"].gramm_g) == ("b", 20) and (new["Tie"].brand, new["Tie"].unit_price) == ("a", None)
+    assert sorted(items.extend_product_master(once, catalog, ranges, brands, 2).collect(), key=str) == sorted(rows, key=str)
+
+
+def test_validate_profiles_names_each_broken_rule(spark):
+    good = ("2024-01-01", [0.1], [1.0], [0.5], [1.0])
+    rows = [(1, *good), (2, "2024-02-30", *good[1:]), (3, "2026-01-01", [], [], [], []), (4, "", [0.1], [1.0], [0.5], [1.0, -1.0]), (4, *good)]
+    profiles = spark.createDataFrame(rows, "shopper_id long, start_date string, p_buy_by_year array<double>, p_invoice_by_nth array<double>, "
+                                           "p_device_by_nth array<double>, refill_count_probs array<double>")
+    got = {(r.shopper_id, r.rule) for r in validate_profiles(profiles, "2025-12-31").collect()}
+    assert got == {(2, "bad_start_date"), (3, "start_after_end"), (3, "empty_p_buy_by_year"), (3, "empty_p_invoice_by_nth"),
+                   (3, "empty_p_device_by_nth"), (3, "empty_refill_count_probs"), (4, "bad_start_date"), (4, "refill_weights_not_positive")}
