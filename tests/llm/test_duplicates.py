@@ -152,8 +152,10 @@ def test_runs_reach_the_recall():
     assert 1 - (1 - 0.8 ** 4) ** runs_needed(0.8, 0.99) >= 0.99
 
 
-def test_vectors_match_brute_force(spark, monkeypatch):
-    monkeypatch.setattr("basketry.llm.embeddings.BLOCK", 40)
+@pytest.mark.parametrize(("block", "cell"), [(1024, 64), (40, 1000), (10, 8)])
+def test_vectors_match_brute_force(spark, monkeypatch, block, cell):
+    monkeypatch.setattr("basketry.llm.embeddings.BLOCK", block)
+    monkeypatch.setattr("basketry.llm.embeddings.CELL", cell)
     r = np.random.default_rng(2)
     rows = []
     for k in range(60):
@@ -176,6 +178,28 @@ def test_vectors_match_brute_force(spark, monkeypatch):
     assert got == {i: (n[i], root[i], root[i] == i) for i, _, _ in rows + odd}
 
 
+def test_pairs_of_vectors_at_the_threshold_are_found(spark, monkeypatch):
+    monkeypatch.setattr("basketry.llm.embeddings.CELL", 8)  # 4,000 vectors in 512 cells, told apart in two steps
+    r = np.random.default_rng(6)
+    a, b = r.standard_normal((2, 2000, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b /= np.linalg.norm(b, axis=1, keepdims=True)
+    cosine = np.where(np.arange(2000) % 2, 0.9301, 0.9299)[:, None]
+    rows = [(k, v.tolist(), "x") for k, v in enumerate(np.concatenate([a, cosine * a + np.sqrt(1 - cosine ** 2) * b]))]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string"))
+    linked = {x.vec_id for x in got.where("n_links = 1").collect()}
+    assert linked <= {k for k in range(4000) if k % 2}
+    assert len(linked) >= 2000 * 0.998
+
+
+def test_different_vectors_under_one_id_share_their_links(spark):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 0.01]), (3, [0.01, 1.0]), (4, [-1.0, 0.0])]
+    table = spark.createDataFrame([(i, v, 0) for i, v in rows], "vec_id long, embedding array<double>, label int")
+    got = sorted((x.vec_id, x.n_links, x.component_id) for x in near_duplicate_vectors(table).collect())
+    assert got == [(1, 2, 1), (1, 2, 1), (2, 1, 1), (3, 1, 1), (4, 0, 4)]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(50)] + [(100, k) for k in range(101, 140)] + [(7, 7)]
     got = {r.id: r.component_id for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
