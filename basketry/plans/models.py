@@ -1,6 +1,6 @@
-"""Shopper models over a sales fact: churn scoring and behaviour segments.
+"""Shopper models over a sales fact: churn scoring, value forecast and behaviour segments.
 
-Both start from one row of features per shopper, built by a single
+All start from one row of features per shopper, built by a single
 aggregation of the line table by customer (partial aggregation, so a shopper
 with very many lines costs one row per task before the shuffle), and use
 Spark ML estimators, which train by distributed aggregation: no shopper table
@@ -18,6 +18,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,8 @@ from basketry.functions.joins import lookup
 
 CHURN_FEATURES = ["tenure_days", "recency_days", "invoices", "lines_per_invoice", "invoices_last_90d",
                   "invoices_per_year"]
+VALUE_FEATURES = ["year_value", "year_before_value", "quarter_value", "yearly_value", "active", "active_year_value",
+                  "active_yearly_value", "first_year", "active_first_year"]
 SEGMENT_FEATURES = ["days_between_invoices", "lines_per_invoice", "refill_share", "device_lines", "tenure_days",
                     "recency_days"]
 
@@ -107,6 +110,48 @@ def _churn_metrics(model, train_all: DataFrame) -> dict:
             "holdout_rows": stats["holdout_rows"]}
 
 
+def value_as_of(lines: DataFrame, shoppers: DataFrame, as_of) -> DataFrame:
+    """Spending per shopper signed up by ``as_of``, from repaired lines dated up to ``as_of``.
+
+    ``year_value`` is the revenue of the last 365 days, ``yearly_value`` that of the whole tenure per 365 days.
+    ``active`` falls from 1 towards 0 with the days since the last purchase (since sign-up without one),
+    and ``first_year`` is the share of a first year that the shopper has completed.
+    """
+    day = as_date(as_of)
+    ago = F.datediff(day, "invoice_date")
+    per = lines.where(ago >= 0).groupBy(F.col("customer_id").alias("shopper_id")).agg(
+        F.sum("revenue").alias("_all"), F.min(ago).alias("_recency"),
+        *[F.sum(F.when((ago >= lo) & (ago < hi), F.col("revenue"))).alias(name)
+          for name, lo, hi in (("year_value", 0, 365), ("year_before_value", 365, 730), ("quarter_value", 0, 90))])
+    tenure = F.datediff(day, "signup_date")
+    df = shoppers.where(tenure >= 0).select("shopper_id", tenure.alias("_tenure")).join(per, "shopper_id", "left") \
+        .fillna(0.0, ["_all", "year_value", "year_before_value", "quarter_value"])
+    df = df.withColumns({"yearly_value": F.col("_all") * 365 / F.greatest("_tenure", F.lit(365)),
+                         "active": F.exp(-F.coalesce("_recency", "_tenure") / 180),
+                         "first_year": F.least(F.col("_tenure") / 365, F.lit(1.0))})
+    products = {f"active_{c}": F.col("active") * F.col(c) for c in ("year_value", "yearly_value", "first_year")}
+    return df.withColumns(products).select("shopper_id", *VALUE_FEATURES)
+
+
+def customer_value_forecast(lines: DataFrame, shoppers: DataFrame, as_of) -> DataFrame:
+    """Revenue expected from each shopper signed up by ``as_of`` over the 365 days after it.
+
+    A linear model learns from the year before how spending so far leads to the spending of the next 365
+    days. ``lines`` are repaired sales. Without shoppers from more than a year ago there is nothing to
+    learn from, and everyone is expected to spend as in the last 365 days.
+    """
+    day = as_date(as_of)
+    now = value_as_of(lines, shoppers, day)
+    spent = now.select("shopper_id", F.col("year_value").alias("label"))
+    past = value_as_of(lines, shoppers, F.date_sub(day, 365)).join(spent, "shopper_id")
+    if past.isEmpty():
+        return now.select("shopper_id", F.greatest("year_value", F.lit(0.0)).alias("expected_value"))
+    features = VectorAssembler(inputCols=VALUE_FEATURES, outputCol="features")
+    model = LinearRegression(solver="normal", regParam=1e-6).fit(features.transform(past))
+    return model.transform(features.transform(now)).select(
+        "shopper_id", F.greatest("prediction", F.lit(0.0)).alias("expected_value"))
+
+
 def segment_features(lines: DataFrame, shoppers: DataFrame, products: DataFrame, end) -> DataFrame:
     """Purchase rhythm, basket shape and tenure per shopper with at least one purchase by ``end``."""
     end = as_date(end)

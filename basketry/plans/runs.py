@@ -435,9 +435,15 @@ def contact_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Repair and use of the delivered fact.
 
-def _repaired(spark, base_dir, folder) -> DataFrame:
-    """The repaired fact, written to ``folder`` beside its quarantine and the customers written twice."""
-    fact = repair.repair_sales_fact(*[_t(spark, base_dir, name) for name in ("invoice_lines", "shoppers", "product_master", "stores")])
+def _repaired(spark, base_dir, folder, loaded_by=None) -> DataFrame:
+    """The repaired fact, written to ``folder`` beside its quarantine and the customers written twice.
+
+    With ``loaded_by`` only lines that had arrived by the end of that day (UTC) are known.
+    """
+    lines = _t(spark, base_dir, "invoice_lines")
+    if loaded_by is not None:
+        lines = lines.where(reports.utc_date("loaded_at") <= as_date(loaded_by))
+    fact = repair.repair_sales_fact(lines, *[_t(spark, base_dir, name) for name in ("shoppers", "product_master", "stores")])
     _written(fact.quarantine, folder, "quarantine")
     _written(fact.undone, folder, "undone_customers")
     return _written(fact.lines, folder, "sales_fact/period=history")
@@ -591,6 +597,12 @@ def generate_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Models over the delivered fact.
 
+def customer_value_forecast(spark: SparkSession, base_dir: str, as_of: str = "2024-12-31") -> DataFrame:
+    """What each shopper is expected to spend in the year after ``as_of``, from what was known on that day."""
+    lines = _repaired(spark, base_dir, new_run_dir(spark, "value_forecast"), as_of)
+    return models.customer_value_forecast(lines, _t(spark, base_dir, "shoppers", ["shopper_id", "signup_date"]), as_of)
+
+
 def churn_model(spark: SparkSession, base_dir: str) -> DataFrame:
     scores, _ = models.churn_model(_t(spark, base_dir, "invoice_lines", ["customer_id", "invoice_id", "invoice_date"]),
                                    _t(spark, base_dir, "shoppers", ["shopper_id", "signup_date"]), END, SEED, evaluate=False)
