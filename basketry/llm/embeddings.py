@@ -25,7 +25,7 @@ from basketry.sources.tables import written
 
 PROJECTIONS = 32
 # Unrelated vectors that a vector meets in a run, on average.
-CELL = 64
+CELL = 256
 # Vectors compared with each other in one piece; larger cells are compared block by block.
 BLOCK = 1024
 # A step of a run tells 2 ** STEP_BITS cells apart.
@@ -110,16 +110,21 @@ def collisions_needed(recall: float, m: int = PROJECTIONS) -> int:
 
 def _collisions(a: np.ndarray, b: np.ndarray, distance: float) -> np.ndarray:
     """In how many projections each vector of ``b`` lies in the window around each of ``a``."""
+    # The lines of all projections lie behind one another, too far apart for a window to reach the next.
+    places = np.arange(PROJECTIONS) * 1000.0
     axes = _axes(a.shape[1], PROJECTIONS)
-    queries, others = a @ axes, b @ axes
-    counts, rank = np.zeros((len(a), len(b)), np.uint8), np.empty(len(b), np.int32)
-    for k in range(PROJECTIONS):
-        order = np.argsort(others[:, k])
-        rank[order] = np.arange(len(b), dtype=np.int32)
-        line = others[order, k]
-        low = np.searchsorted(line, queries[:, k] - distance, "left").astype(np.int32)
-        high = np.searchsorted(line, queries[:, k] + distance, "right").astype(np.int32)
-        counts += (rank >= low[:, None]) & (rank < high[:, None])
+    queries, line = (a @ axes + places).T, (b @ axes + places).T
+    order = np.argsort(line, axis=1)
+    rank = np.empty(order.shape, np.int32)
+    first = np.arange(PROJECTIONS, dtype=np.int32)[:, None] * len(b)
+    np.put_along_axis(rank, order, first + np.arange(len(b), dtype=np.int32), axis=1)
+    line = np.take_along_axis(line, order, axis=1).ravel()
+    low = np.searchsorted(line, queries - distance, "left").astype(np.int32)
+    high = np.searchsorted(line, queries + distance, "right").astype(np.int32)
+    counts, rows = np.empty((len(a), len(b)), np.uint8), (1 << 19) // (PROJECTIONS * len(b)) + 1
+    for k in range(0, len(a), rows):
+        lo, hi = low[:, k:k + rows, None], high[:, k:k + rows, None]
+        counts[k:k + rows] = ((rank[:, None] >= lo) & (rank[:, None] < hi)).sum(axis=0, dtype=np.uint8)
     return counts
 
 
@@ -137,7 +142,7 @@ def _links(similarity: float, needed: int):
                 continue
             # A pair counts in the first run in which it shares a cell.
             earlier = int(np.asarray(piece["run"]).min())
-            cells = np.array([x[:earlier] for x in piece["cells"].to_pylist()], np.int64).reshape(n, earlier)
+            cells = np.asarray(piece["cells"].combine_chunks().flatten()).reshape(n, -1)
             a, b = np.arange(cut or n), np.arange(cut, n)
             fresh = a[:, None] < b
             for r in range(earlier):
