@@ -22,6 +22,7 @@ from basketry.plans import items as item_plans
 from basketry.plans import behaviour, models, release, reports
 from basketry.plans.dataset import DatasetSettings
 from basketry.plans.dataset import generate_dataset as build_dataset
+from basketry.plans.lookalike import generate_lookalike_sales as imitate_sales
 from basketry.plans.sales import extend_sales, generate_sales_in_batches, simulate_sales
 from basketry.sources import csv_io
 from basketry.sources.tables import INPUT_POSITION, new_run_dir, read_table, table_path
@@ -483,6 +484,14 @@ def extend_sales_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return _written(new, folder, "sales_fact/period=extension")
 
 
+def generate_lookalike_sales(spark: SparkSession, base_dir: str, n: int | None = None, seed: int = SEED) -> DataFrame:
+    """Sales of ``n`` invented customers, by default as many as there are shoppers, written beside the repaired history."""
+    folder, shoppers = new_run_dir(spark, "lookalike_sales"), _t(spark, base_dir, "shoppers", ["shopper_id"])
+    lines = _repaired(spark, base_dir, folder)
+    new = imitate_sales(lines, shoppers, _t(spark, base_dir, "product_master"), shoppers.count() if n is None else n, seed)
+    return _written(new, folder, "sales_fact/period=lookalike")
+
+
 def calibrate_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return behaviour.calibrate_profiles(_repaired(spark, base_dir, new_run_dir(spark, "calibration")),
                                         _t(spark, base_dir, "shoppers"), _t(spark, base_dir, "product_master"), END)
