@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from basketry.functions.dates import as_date
 from basketry.functions.draws import uniform
 from basketry.functions.joins import lookup
+from basketry.sources.tables import new_run_dir
 
 CHURN_FEATURES = ["tenure_days", "recency_days", "invoices", "lines_per_invoice", "invoices_last_90d",
                   "invoices_per_year"]
@@ -34,6 +35,16 @@ SEGMENT_FEATURES = ["days_between_invoices", "lines_per_invoice", "refill_share"
                     "recency_days"]
 
 
+def _fitted(estimator, rows: DataFrame):
+    """Train, then write the model and read it back without its training summary.
+
+    The summary refers to the session, which cannot be sent to tasks once the session has observed a write.
+    """
+    model, path = estimator.fit(rows), new_run_dir(rows.sparkSession, "model")
+    model.write().save(path)
+    return type(model).load(path)
+
+
 def activity_as_of(lines: DataFrame, shoppers: DataFrame, as_of) -> DataFrame:
     """Churn features per shopper signed up by ``as_of``, from lines dated up to ``as_of``.
 
@@ -89,7 +100,7 @@ def churn_model(lines: DataFrame, shoppers: DataFrame, end, seed: int, horizon_d
     scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50)
     train = train_all.where(~F.col("_held"))
-    model = Pipeline(stages=[assembler, scaler, lr]).fit(train)
+    model = _fitted(Pipeline(stages=[assembler, scaler, lr]), train)
     metrics = _churn_metrics(model, train_all) if evaluate else None
     current = activity_as_of(lines, shoppers, end)
     scored = model.transform(current)
@@ -147,7 +158,7 @@ def customer_value_forecast(lines: DataFrame, shoppers: DataFrame, as_of) -> Dat
     if past.isEmpty():
         return now.select("shopper_id", F.greatest("year_value", F.lit(0.0)).alias("expected_value"))
     features = VectorAssembler(inputCols=VALUE_FEATURES, outputCol="features")
-    model = LinearRegression(solver="normal", regParam=1e-6).fit(features.transform(past))
+    model = _fitted(LinearRegression(solver="normal", regParam=1e-6), features.transform(past))
     return model.transform(features.transform(now)).select(
         "shopper_id", F.greatest("prediction", F.lit(0.0)).alias("expected_value"))
 
@@ -189,7 +200,7 @@ def customer_segments(lines: DataFrame, shoppers: DataFrame, products: DataFrame
     assembler = VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="_z", withMean=True, withStd=True)
     kmeans = KMeans(featuresCol="_z", predictionCol="segment", k=k, seed=seed, maxIter=30)
-    model = Pipeline(stages=[assembler, scaler, kmeans]).fit(feats)
+    model = _fitted(Pipeline(stages=[assembler, scaler, kmeans]), feats)
     centers = model.stages[-1].clusterCenters()
     spark = lines.sparkSession
     center_rows = spark.createDataFrame([(i, [float(x) for x in c]) for i, c in enumerate(centers)],

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from basketry.operators.repair import repair_sales_fact
@@ -84,3 +85,9 @@ def test_value_features_follow_their_definition(spark):
     young = shoppers.where("shopper_id = 2")
     assert [tuple(r) for r in models.customer_value_forecast(lines, young, "2024-12-31").collect()] == [(2, 0.0)]
     assert models.customer_value_forecast(lines, shoppers.limit(0), "2024-12-31").count() == 0
+
+
+def test_models_score_in_a_session_that_observed_a_write(spark, small_dir):
+    spark.range(3).observe(Observation("rows"), F.count(F.lit(1)).alias("n")).collect()
+    for job in (runs.churn_model, runs.customer_segments, runs.customer_value_forecast):
+        assert job(spark, small_dir).collect()
