@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,8 +13,8 @@ from basketry.functions.joins import lookup
 from basketry.functions.keys import group_number, repeat_rows, running_total
 from basketry.sources.tables import written
 
-# Customer, date and number of an invoice id.
-INVOICE_ID = r"^(-?[0-9]+)-([0-9]{8})-[0-9]{6,}\z"
+# Date and number of an invoice id, which follow the customer.
+DATE_AND_NUMBER = r"^[0-9]{8}-[0-9]{6,}\z"
 FACT_COLUMNS = ["invoice_id", "customer_id", "invoice_date", "product_id", "quantity", "revenue", "store_id"]
 
 
@@ -26,6 +28,14 @@ class RepairedFact(NamedTuple):
     undone: DataFrame
 
 
+def invoice_id_date() -> F.Column:
+    """The date in an ``invoice_id`` of the form customer_id-yyyyMMdd-number, else NULL."""
+    tail = F.substring_index("invoice_id", "-", -2)
+    day = F.concat_ws("-", F.substring(tail, 1, 4), F.substring(tail, 5, 2), F.substring(tail, 7, 2))
+    own = F.col("invoice_id") == F.concat(F.col("customer_id").cast("string"), F.lit("-"), tail)
+    return F.when(own & tail.rlike(DATE_AND_NUMBER), day.try_cast("date"))
+
+
 def repair_sales_fact(lines: DataFrame, shoppers: DataFrame, products: DataFrame, stores: DataFrame) -> RepairedFact:
     """Undo customers written twice, mend dates and stores, price the lines, and set aside those without valid keys.
 
@@ -36,35 +46,40 @@ def repair_sales_fact(lines: DataFrame, shoppers: DataFrame, products: DataFrame
 
     Equal rows are counted first, map side, and handled once for all copies,
     so neither a row nor a customer with very many copies burdens one task.
+    Only exceptions are joined to the lines: customers written twice or
+    missing from the master, and stores found for lines without one.
     """
-    counted = written(lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("_copies")), "line_copies")
-    twice = counted.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_rows"), F.max(F.col("_copies") % 2).alias("_odd")) \
-        .where("_rows > 1 and _odd = 0").select("customer_id", F.lit(True).alias("_twice"))
-    storeless = lookup(counted.where("store_id is null").select("invoice_id").distinct())
-    found = counted.where("store_id is not null").join(storeless, "invoice_id", "left_semi") \
-        .groupBy("invoice_id").agg(F.min("store_id").alias("_found"))
-
-    df = counted.join(lookup(twice), "customer_id", "left").join(lookup(found), "invoice_id", "left")
-    df = df.withColumns({"_dropped": F.when(F.col("_twice"), F.expr("_copies div 2")).otherwise(F.lit(0).cast("bigint")),
-                         "_store": F.coalesce("store_id", "_found")})
-    df = df.withColumn("_copies", F.col("_copies") - F.col("_dropped"))
-    df = (df.join(lookup(shoppers.select(F.col("shopper_id").alias("customer_id"), F.lit(True).alias("_customer"))),
-                  "customer_id", "left")
-          .join(lookup(products.select("product_id", F.col("unit_price").alias("_price"))), "product_id", "left")
+    counted = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("_delivered"))
+    counted = written(counted.withColumn("_date", invoice_id_date()), "line_copies")
+    master = shoppers.select(F.col("shopper_id").alias("customer_id"), F.lit(True).alias("_known"))
+    apart = counted.groupBy("customer_id").agg(
+        ((F.count(F.lit(1)) > 1) & (F.max(F.col("_delivered") % 2) == 0)).alias("_twice"),
+        F.sum(F.expr("_delivered div 2")).alias("dropped_lines")).join(master, "customer_id", "left")
+    apart = written(apart.select("customer_id", "_twice", F.col("_known").isNull().alias("_stranger"), "dropped_lines")
+                    .where("customer_id is not null and (_twice or _stranger)"), "customers_apart")
+    storeless = lookup(written(counted.where("store_id is null").select("invoice_id").distinct(), "storeless_invoices"))
+    found = written(counted.where("store_id is not null").join(storeless, "invoice_id", "left_semi")
+                    .groupBy("invoice_id").agg(F.min("store_id").alias("_found")), "found_stores")
+
+    df = counted.join(lookup(apart.drop("dropped_lines")), "customer_id", "left").join(lookup(found), "invoice_id", "left")
+    kept = F.when(F.col("_twice"), F.expr("_delivered - _delivered div 2")).otherwise(F.col("_delivered"))
+    df = df.withColumns({"_copies": kept, "_store": F.coalesce("store_id", "_found")})
+    df = (df.join(lookup(products.select("product_id", F.col("unit_price").alias("_price"))), "product_id", "left")
           .join(lookup(stores.select(F.col("store_id").alias("_store"), F.lit(True).alias("_known_store"))), "_store", "left"))
-    own_id = F.regexp_extract("invoice_id", INVOICE_ID, 1) == F.col("customer_id").cast("string")
-    df = df.withColumn("_date", F.when(own_id, F.try_to_date(F.regexp_extract("invoice_id", INVOICE_ID, 2), "yyyyMMdd")))
-    checks = {"bad_id": F.col("_date").isNull(), "unknown_customer": F.col("_customer").isNull(),
+    checks = {"bad_id": F.col("_date").isNull(),
+              "unknown_customer": F.col("customer_id").isNull() | F.coalesce("_stranger", F.lit(False)),
               "unknown_product": F.col("_price").isNull(),
               "unknown_store": F.col("_store").isNotNull() & F.col("_known_store").isNull()}
-    df = df.withColumn("reasons", F.array_compact(F.array(*[F.when(c, F.lit(name)) for name, c in checks.items()])))
+    broken = reduce(or_, checks.values())
+    reasons = F.array_compact(F.array(*[F.when(c, F.lit(name)) for name, c in checks.items()]))
 
-    good = df.where(F.size("reasons") == 0).select(
+    good = df.where(~broken).select(
         "invoice_id", "customer_id", F.col("_date").alias("invoice_date"), "product_id", "quantity",
-        (F.col("quantity") * F.col("_price")).alias("revenue"), F.col("_store").alias("store_id"), "_copies")
-    bad = df.where(F.size("reasons") > 0).select(*lines.columns, "reasons", "_copies")
-    undone = df.where("_twice").groupBy("customer_id").agg(F.sum("_dropped").alias("dropped_lines"))
-    return RepairedFact(repeat_rows(good, "_copy").select(*FACT_COLUMNS), repeat_rows(bad, "_copy").drop("_copy"), undone)
+        (F.col("quantity") * F.col("_price")).alias("revenue"), F.col("_store").alias("store_id"), "_copies", "_delivered")
+    bad = df.where(broken).select(*lines.columns, reasons.alias("reasons"), "_copies", "_delivered")
+    return RepairedFact(repeat_rows(good, "_copy", most="_delivered").select(*FACT_COLUMNS),
+                        repeat_rows(bad, "_copy", most="_delivered").drop("_copy"),
+                        apart.where("_twice").select("customer_id", "dropped_lines"))
 
 
 def match_returns(lines: DataFrame) -> DataFrame:
@@ -79,15 +94,17 @@ def match_returns(lines: DataFrame) -> DataFrame:
     Levels come from running totals over all tasks, so no history is gathered.
     """
     key = ["customer_id", "product_id"]
-    returned = lookup(lines.where("quantity < 0").select(*key).distinct())
+    returned = lookup(written(lines.where("quantity < 0").select(*key).distinct(), "returned_products"))
     moves = lines.where("quantity != 0").join(returned, key, "left_semi").select(
         *key, "invoice_date", "invoice_id", (F.col("quantity") < 0).alias("_return"),
         F.signum("quantity").cast("bigint").alias("_change"))
+    moves = written(moves, "stock_moves")
     order = ["invoice_date", "_return", "invoice_id"]
-    moves = running_total(moves, key, order, "_change", "_stock")
+    moves = running_total(moves, key, order, "_change", "_stock", source=moves)
     moves = moves.withColumn("_level", F.when(F.col("_return"), F.col("_stock")).otherwise(F.col("_stock") + 1))
     level = [*key, "_level"]
-    moves = group_number(moves, level, order, "_n")
+    moves = written(moves, "stock_levels")
+    moves = written(group_number(moves, level, order, "_n", source=moves), "stock_turns")
     bought = moves.where("not _return").select(
         *level, (F.col("_n") + 1).alias("_n"), F.col("invoice_id").alias("purchase_invoice_id"),
         F.col("invoice_date").alias("purchase_date"))

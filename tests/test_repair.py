@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from basketry.operators import repair
 from basketry.operators.customers import mark_missing_contacts
 from basketry.operators.repair import match_returns, repair_sales_fact
 from basketry.plans import behaviour, sales
@@ -40,6 +41,16 @@ def test_repair_accounts_for_every_line(spark, masters):
     assert sorted(r.reasons for r in quarantine) == [["bad_id"]] * 3 + [["unknown_customer", "unknown_product", "unknown_store"]]
 
 
+def test_repair_joins_exceptions_instead_of_the_customer_master(spark, masters, monkeypatch):
+    shipped = []
+    monkeypatch.setattr(repair, "lookup", lambda df: shipped.append(set(df.columns) & {"customer_id"} and df.count()) or df)
+    shoppers = spark.range(1, 500).withColumnRenamed("id", "shopper_id")
+    rows = [(f"{c}-20240301-000001", c, DAY, 8, 1, 0.0, 101) for c in range(1, 502)]
+    fact = repair_sales_fact(spark.createDataFrame(rows, LINE), shoppers, *masters[1:])
+    assert max(map(int, filter(None, shipped))) == 2
+    assert fact.lines.count() == 499 and {r.customer_id for r in fact.quarantine.collect()} == {500, 501}
+
+
 def test_returns_take_the_latest_free_purchase(spark):
     r = random.Random(3)
     rows = [(f"{c}-{d:03}-{r.randrange(3)}", c, DAY + dt.timedelta(d), p, r.choice([1, 1, 2, -1, -1, 0]))
