@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from basketry.functions.keys import dense_number, group_number, row_key, running_total
+from basketry.functions import keys
+from basketry.functions.arrays import weighted_position
+from basketry.functions.keys import dealt, dense_number, group_number, row_key, running_total
 from basketry.operators.sampling import sample_exact
 
 ROWS = 400_000
@@ -51,3 +53,26 @@ def test_running_totals_of_a_hot_group(spark, partitions):
         assert r.before == totals.get(r.g, 0)
         totals[r.g] = r.before + r.v
     assert len(got) == 100_000
+
+
+def test_only_large_groups_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(keys, "GROUP_ROWS", 50)
+    placed, place = [], keys._placed
+    monkeypatch.setattr(keys, "_placed", lambda df, *rest: placed.append(df.count()) or place(df, *rest))
+    rows = spark.range(300).select(F.when(F.col("id") < 100, -1).otherwise(F.col("id") % 20).alias("g"), "id", F.lit(2).alias("v"))
+    numbered = group_number(rows, ["g"], ["id"], "n", source=rows)
+    got = running_total(numbered, ["g"], ["id"], "v", "before", source=rows).collect()
+    seen = {}
+    for r in sorted(got, key=lambda r: r.id):
+        seen[r.g] = seen.get(r.g, 0) + 1
+        assert (r.n, r.before) == (seen[r.g], 2 * seen[r.g] - 2)
+    assert len(got) == 300 and placed == [100, 100]
+
+
+def test_tasks_grow_in_number_and_not_in_size(spark, monkeypatch):
+    monkeypatch.setattr(keys, "TASK_ROWS", 100)
+    assert dealt(spark.range(5_000), "id").rdd.getNumPartitions() == 51
+
+
+def test_a_weighted_draw_is_computed_once():
+    assert str(weighted_position("weights", F.col("draw"))).count("draw") == 1
