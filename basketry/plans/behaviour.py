@@ -144,7 +144,7 @@ def calibrate_profiles(history: DataFrame, shoppers: DataFrame, products: DataFr
         F.max(bought).alias("bought"),
         *[F.count_if(bought & (F.col("category") == code)).alias(name) for code, name in CATEGORY_COUNTS.items()],
         F.sum(F.when(F.col("category") == "DEVICE", F.col("quantity")).otherwise(0)).alias("_units"))
-    invoices = running_total(invoices, ["customer_id"], ["invoice_date", "invoice_id"], "_units", "_owned").where("bought")
+    invoices = running_total(invoices, ["customer_id"], ["invoice_date", "invoice_id"], "_units", "_owned", source=history).where("bought")
     invoices = written(invoices.withColumn("year", tenure_year("signup_date", "invoice_date")), "observed_invoices")
 
     observed = invoices.groupBy("customer_id", "signup_date").agg(F.max("invoice_date").alias("last"))
