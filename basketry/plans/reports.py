@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from basketry.functions.arrays import count_up
 from basketry.functions.dates import as_date, month_index, tenure_year
 from basketry.functions.joins import lookup
+from basketry.functions.keys import dealt
 from basketry.operators.baskets import number_invoices
 from basketry.operators.catalog import CATEGORY_CODES, strip_ws
 from basketry.operators.lifecycle import expected_activity
@@ -70,7 +71,7 @@ def basket_composition(lines: DataFrame, products: DataFrame) -> DataFrame:
     # Hashing the lines by invoice once serves both the removal of exact
     # repeats (every copy of a row has the same invoice) and the per-invoice
     # counts, so the line table is shuffled a single time.
-    distinct = lines.repartition("invoice_id").distinct()
+    distinct = dealt(lines, "invoice_id").distinct()
     per_invoice = _categorized(distinct, products).groupBy("invoice_id").agg(*_category_counts())
     shape = list(CATEGORY_COUNTS.values()) + ["unknown_products"]
     shapes = per_invoice.groupBy(*shape).agg(F.count(F.lit(1)).alias("invoices"))
