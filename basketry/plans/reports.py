@@ -144,33 +144,42 @@ def require_rules(report: DataFrame, blocking: list[str]) -> None:
 def dataset_integrity_report(lines: DataFrame, shoppers: DataFrame, products: DataFrame, stores: DataFrame, end) -> DataFrame:
     """Violations per rule over the line rows, zero counts included.
 
-    The lines are read once, to count equal ones; every rule runs on that written copy.
+    The lines are read and shuffled once, by invoice, and summed up to one row for each invoice,
+    customer and date; that written copy is enough for all rules on invoices and customers.
     Write the report, then pass it to ``require_rules`` to stop a job on chosen rules.
     """
     end = as_date(end)
-    lines = written(lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("_copies")), "line_copies")
+    copies = dealt(lines, "invoice_id").groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("_copies"))
     shop = shoppers.select(F.col("shopper_id").alias("customer_id"), "signup_date", F.lit(True).alias("_known_c"))
     prod = lookup(products.select("product_id", F.lit(True).alias("_known_p")))
     st = lookup(stores.select("store_id", F.lit(True).alias("_known_s")))
-    df = lines.join(shop, "customer_id", "left").join(prod, "product_id", "left").join(st, "store_id", "left")
+    df = copies.join(prod, "product_id", "left").join(st, "store_id", "left")
 
     prefix = F.concat(F.col("customer_id").cast("string"), F.lit("-"),
                       F.date_format("invoice_date", "yyyyMMdd"), F.lit("-"))
     tail = F.substr(F.col("invoice_id"), F.length(prefix) + 1)
     id_ok = F.col("invoice_id").startswith(prefix) & tail.rlike("^[0-9]{6,}\\z")
 
-    flags = {
-        "unknown_customer": F.col("_known_c").isNull(),
+    of_line = {
         "unknown_product": F.col("_known_p").isNull(),
         "unknown_store": F.col("_known_s").isNull(),
-        "before_signup": F.col("invoice_date") < F.col("signup_date"),
-        "after_end": F.col("invoice_date") > end,
         "bad_quantity": F.col("quantity") != 1,
         "bad_revenue": F.col("revenue").isNull() | (F.col("revenue") != 0.0),
         "id_mismatch": ~id_ok,
     }
-    counts = df.select("_copies", *[F.coalesce(c, F.lit(False)).alias(k) for k, c in flags.items()]).agg(
-        F.sum("_copies").alias("_checked"), *[F.sum(F.when(F.col(k), F.col("_copies"))).alias(k) for k in flags])
+    of_date = {
+        "unknown_customer": F.col("_known_c").isNull(),
+        "before_signup": F.col("invoice_date") < F.col("signup_date"),
+        "after_end": F.col("invoice_date") > end,
+    }
+    flags = [*of_date, *of_line]
+    store = F.coalesce("store_id", F.lit(-1))
+    lines = written(df.groupBy("invoice_id", "customer_id", "invoice_date").agg(
+        F.sum("_copies").alias("_copies"), F.sum(F.col("_copies") - 1).alias("_repeats"), F.min(store).alias("_min_store"),
+        F.max(store).alias("_max_store"), *[F.sum(F.when(c, F.col("_copies"))).alias(k) for k, c in of_line.items()]), "invoice_lines")
+    counts = lines.join(shop, "customer_id", "left").agg(
+        F.sum("_copies").alias("_checked"), *[F.sum(F.when(c, F.col("_copies"))).alias(k) for k, c in of_date.items()],
+        *[F.sum(k).alias(k) for k in of_line])
     stacked = F.array(*[F.struct(F.lit(k).alias("rule"), F.coalesce(F.col(k), F.lit(0)).cast("bigint")
                                  .alias("violations")) for k in flags])
     per_rule = counts.select(F.explode(stacked).alias("r"), F.col("_checked").alias("checked")) \
@@ -179,11 +188,10 @@ def dataset_integrity_report(lines: DataFrame, shoppers: DataFrame, products: Da
     # Invoice- and customer-level rules are decided on per-invoice and
     # per-customer aggregates that carry their line counts, so no per-key
     # window sorts a customer's history and nothing is joined back to the lines.
-    store = F.coalesce("store_id", F.lit(-1))
     per_invoice = lines.groupBy("invoice_id").agg(
         F.sum("_copies").alias("_n"),
         ((F.min("customer_id") != F.max("customer_id")) | (F.min("invoice_date") != F.max("invoice_date"))
-         | (F.min(store) != F.max(store))).alias("_mixed"))
+         | (F.min("_min_store") != F.max("_max_store"))).alias("_mixed"))
     mixed = per_invoice.agg(
         F.lit("mixed_invoice").alias("rule"),
         F.coalesce(F.sum(F.when(F.col("_mixed"), F.col("_n"))), F.lit(0)).cast("bigint").alias("violations"),
@@ -194,7 +202,7 @@ def dataset_integrity_report(lines: DataFrame, shoppers: DataFrame, products: Da
         F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("checked"))
     repeats = lines.agg(F.lit("repeated_rows").alias("rule"), *[
         F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(name)
-        for n, name in ((F.col("_copies") - 1, "violations"), (F.col("_copies"), "checked"))])
+        for n, name in (("_repeats", "violations"), ("_copies", "checked"))])
     return per_rule.unionByName(mixed).unionByName(gaps).unionByName(repeats)
 
 
