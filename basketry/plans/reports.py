@@ -440,13 +440,16 @@ def returns_by_product(lines: DataFrame, products: DataFrame) -> DataFrame:
     A returned purchase counts where it was bought; a return without a
     purchase counts where it was made, in ``unmatched_returns``.
     """
-    stores = written(lines.groupBy("invoice_id").agg(F.min("store_id").alias("store_id")), "invoice_stores")
     returns = written(match_returns(lines), "matched_returns")
     matched = F.col("purchase_invoice_id").isNotNull()
     returns = returns.select("product_id", F.coalesce("purchase_invoice_id", "return_invoice_id").alias("invoice_id"),
                              F.lit(0).alias("purchases"), matched.cast("int").alias("returned"), "days_kept", (~matched).cast("int").alias("unmatched"))
-    bought = lines.where("quantity > 0").selectExpr("product_id", "invoice_id", "1 purchases", "0 returned", "cast(null as int) days_kept", "0 unmatched")
-    moves = bought.unionByName(returns).join(stores, "invoice_id").groupBy("product_id", "store_id").agg(
+    # Purchases find their store in the shuffle that gathers their invoice; only invoices that returns name are looked up.
+    named = lines.join(lookup(returns.select("invoice_id").distinct()), "invoice_id", "left_semi")
+    returns = returns.join(lookup(written(named.groupBy("invoice_id").agg(F.min("store_id").alias("store_id")), "return_stores")), "invoice_id")
+    bought = lines.select("product_id", "quantity", F.min("store_id").over(Window.partitionBy("invoice_id")).alias("store_id")) \
+        .where("quantity > 0").selectExpr("product_id", "store_id", "1 purchases", "0 returned", "cast(null as int) days_kept", "0 unmatched")
+    moves = bought.unionByName(returns.drop("invoice_id")).groupBy("product_id", "store_id").agg(
         *[F.sum(c).alias(c) for c in ("purchases", "returned", "unmatched")], F.avg("days_kept").alias("mean_days_kept"))
     categories = lookup(products.select("product_id", "category"))
     return moves.join(categories, "product_id", "left").select(
