@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
-from operator import or_
+from operator import add
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -44,42 +44,46 @@ def repair_sales_fact(lines: DataFrame, shoppers: DataFrame, products: DataFrame
     are real purchases. A line's date is the one in its invoice id, a missing store
     the smallest on the same invoice, and revenue is quantity x unit price.
 
-    Equal rows are counted first, map side, and handled once for all copies,
-    so neither a row nor a customer with very many copies burdens one task.
+    Equal rows are counted only for customers that may have been written twice:
+    the hashes of all their rows cancel out. The other lines are read in place
+    and never shuffled.
     Only exceptions are joined to the lines: customers written twice or
     missing from the master, and stores found for lines without one.
     """
-    counted = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("_delivered"))
-    counted = written(counted.withColumn("_date", invoice_id_date()), "line_copies")
     master = shoppers.select(F.col("shopper_id").alias("customer_id"), F.lit(True).alias("_known"))
-    apart = counted.groupBy("customer_id").agg(
-        ((F.count(F.lit(1)) > 1) & (F.max(F.col("_delivered") % 2) == 0)).alias("_twice"),
-        F.sum(F.expr("_delivered div 2")).alias("dropped_lines")).join(master, "customer_id", "left")
-    apart = written(apart.select("customer_id", "_twice", F.col("_known").isNull().alias("_stranger"), "dropped_lines")
-                    .where("customer_id is not null and (_twice or _stranger)"), "customers_apart")
-    storeless = lookup(written(counted.where("store_id is null").select("invoice_id").distinct(), "storeless_invoices"))
-    found = written(counted.where("store_id is not null").join(storeless, "invoice_id", "left_semi")
-                    .groupBy("invoice_id").agg(F.min("store_id").alias("_found")), "found_stores")
-
-    df = counted.join(lookup(apart.drop("dropped_lines")), "customer_id", "left").join(lookup(found), "invoice_id", "left")
-    kept = F.when(F.col("_twice"), F.expr("_delivered - _delivered div 2")).otherwise(F.col("_delivered"))
-    df = df.withColumns({"_copies": kept, "_store": F.coalesce("store_id", "_found")})
+    apart = lines.where("customer_id is not null").groupBy("customer_id").agg((F.bit_xor(F.xxhash64(*lines.columns)) == 0).alias("_even")) \
+        .join(master, "customer_id", "left").select("customer_id", "_even", F.col("_known").isNull().alias("_stranger"))
+    apart = written(apart.where("_even or _stranger"), "customers_apart")
+    counted = written(lines.join(lookup(apart.where("_even").select("customer_id")), "customer_id", "left_semi")
+                      .groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("_copies")), "line_copies")
+    undone = written(counted.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.max(F.col("_copies") % 2).alias("_odd"), F.sum(F.expr("_copies div 2")).alias("dropped_lines"))
+        .where("_rows > 1 and _odd = 0").select("customer_id", "dropped_lines"), "undone_customers")
+    twice = lookup(undone.select("customer_id"))
+    halved = counted.join(twice, "customer_id", "left_semi").withColumn("_copies", F.expr("_copies div 2"))
+    kept = lines.join(twice, "customer_id", "left_anti").unionByName(repeat_rows(halved, "_copy").drop("_copy"))
+
+    storeless = lookup(written(lines.where("store_id is null").select("invoice_id").distinct(), "storeless_invoices"))
+    found = written(lines.where("store_id is not null").join(storeless, "invoice_id", "left_semi")
+                    .groupBy(F.col("invoice_id").alias("_lacking")).agg(F.min("store_id").alias("_found")), "found_stores")
+
+    df = kept.withColumns({"_date": invoice_id_date(), "_lacking": F.when(F.col("store_id").isNull(), F.col("invoice_id"))})
+    df = df.join(lookup(apart.where("_stranger").select("customer_id", "_stranger")), "customer_id", "left") \
+        .join(lookup(found), "_lacking", "left").withColumn("_store", F.coalesce("store_id", "_found"))
     df = (df.join(lookup(products.select("product_id", F.col("unit_price").alias("_price"))), "product_id", "left")
           .join(lookup(stores.select(F.col("store_id").alias("_store"), F.lit(True).alias("_known_store"))), "_store", "left"))
     checks = {"bad_id": F.col("_date").isNull(),
               "unknown_customer": F.col("customer_id").isNull() | F.coalesce("_stranger", F.lit(False)),
               "unknown_product": F.col("_price").isNull(),
               "unknown_store": F.col("_store").isNotNull() & F.col("_known_store").isNull()}
-    broken = reduce(or_, checks.values())
+    # A sum stays behind the joins as a whole, so the date is taken from the id once per line.
+    faults = reduce(add, [c.cast("int") for c in checks.values()])
     reasons = F.array_compact(F.array(*[F.when(c, F.lit(name)) for name, c in checks.items()]))
 
-    good = df.where(~broken).select(
+    good = df.where(faults == 0).select(
         "invoice_id", "customer_id", F.col("_date").alias("invoice_date"), "product_id", "quantity",
-        (F.col("quantity") * F.col("_price")).alias("revenue"), F.col("_store").alias("store_id"), "_copies", "_delivered")
-    bad = df.where(broken).select(*lines.columns, reasons.alias("reasons"), "_copies", "_delivered")
-    return RepairedFact(repeat_rows(good, "_copy", most="_delivered").select(*FACT_COLUMNS),
-                        repeat_rows(bad, "_copy", most="_delivered").drop("_copy"),
-                        apart.where("_twice").select("customer_id", "dropped_lines"))
+        (F.col("quantity") * F.col("_price")).alias("revenue"), F.col("_store").alias("store_id"))
+    return RepairedFact(good, df.where(faults > 0).select(*lines.columns, reasons.alias("reasons")), undone)
 
 
 def match_returns(lines: DataFrame) -> DataFrame:

@@ -236,14 +236,20 @@ def refill_reminders(lines: DataFrame, shoppers: DataFrame, products: DataFrame,
     month = as_date(month)
     refills = lookup(products.where("category = 'REFILL'").select("product_id"))
     bought = lines.where((F.col("quantity") > 0) & (F.col("invoice_date") < month)).join(refills, "product_id", "left_semi")
-    counts = written(bought.groupBy("customer_id", "invoice_date", "product_id").agg(F.count(F.lit(1)).alias("_n")), "refill_days")
-    before = F.lag("invoice_date").over(Window.partitionBy("customer_id").orderBy("invoice_date"))
-    rhythm = counts.select("customer_id", "invoice_date").distinct().withColumn("_gap", F.datediff("invoice_date", before)) \
-        .groupBy("customer_id").agg(F.max("invoice_date").alias("last_refill_date"), F.median("_gap").alias("usual_days"))
-    favourite = counts.groupBy("customer_id", "product_id").agg(F.sum("_n").alias("_n")) \
-        .groupBy("customer_id").agg(F.min_by("product_id", F.struct(-F.col("_n"), F.col("product_id"))).alias("product_id"))
+    # Dealt by shopper once: repeats, gaps and their median then stay in place. The median is read off the ranks of the gaps.
+    days = bought.select("customer_id", "invoice_date").repartition("customer_id").distinct()
+    shopper = Window.partitionBy("customer_id")
+    gaps = days.select("customer_id", "invoice_date", F.datediff("invoice_date", F.lag("invoice_date").over(shopper.orderBy("invoice_date"))).alias("_gap"))
+    ranked = gaps.where("_gap is not null").select("*", F.row_number().over(shopper.orderBy("_gap")).alias("_rank"), F.count("_gap").over(shopper).alias("_n"))
+    middle = F.when(F.col("_rank").between(F.col("_n") / 2, F.col("_n") / 2 + 1), F.col("_gap"))
+    rhythm = ranked.groupBy("customer_id").agg(F.max("invoice_date").alias("last_refill_date"), F.avg(middle).alias("usual_days"))
     due = rhythm.withColumn("due_date", F.date_add("last_refill_date", F.ceil("usual_days").cast("int"))) \
         .where((F.col("due_date") >= month) & (F.col("due_date") < F.add_months(month, 1)))
+    due = written(due, "due_shoppers")
+    # Only for those whose refill is due.
+    favourite = bought.join(lookup(due.select("customer_id")), "customer_id", "left_semi") \
+        .groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("_n")) \
+        .groupBy("customer_id").agg(F.min_by("product_id", F.struct(-F.col("_n"), F.col("product_id"))).alias("product_id"))
     usable = {"email": well_formed_email(), **{c: strip_ws(F.col("phone")) != "" for c in ("sms", "call")}}
     channels = F.array_compact(F.array(*[F.when((F.col(f"{c}_opt_in") == 1) & ok, F.lit(c)) for c, ok in usable.items()]))
     people = shoppers.select(F.col("shopper_id").alias("customer_id"), channels.alias("channels")).where(F.size("channels") > 0)

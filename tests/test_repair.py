@@ -51,6 +51,30 @@ def test_repair_joins_exceptions_instead_of_the_customer_master(spark, masters,
     assert fact.lines.count() == 499 and {r.customer_id for r in fact.quarantine.collect()} == {500, 501}
 
 
+def test_repair_counts_copies_only_where_a_customer_may_be_written_twice(spark, masters, monkeypatch):
+    sizes, write = {}, repair.written
+    monkeypatch.setattr(repair, "written", lambda df, name: sizes.setdefault(name, df.count()) and None or write(df, name))
+    # Made-up lines: customer 1 is written twice, customer 2 has pairs of equal lines and one more line.
+    rows = [(f"{c}-20240301-{n:06}", c, DAY, 8, 1, 0.0, 101) for c in (1, 2) for n in range(50) for _ in "ab"]
+    rows.append(("2-20240301-000099", 2, DAY, 8, 1, None, None))
+    fact = repair_sales_fact(spark.createDataFrame(rows, LINE), *masters)
+    assert fact.lines.count() == 151 and [tuple(r) for r in fact.undone.collect()] == [(1, 50)]
+    assert max(sizes.values()) == 50
+
+
+def test_reminders_write_only_shoppers_whose_refill_is_due(spark, masters, monkeypatch):
+    sizes, write = [], behaviour.written
+    monkeypatch.setattr(behaviour, "written", lambda df, name: sizes.append(df.count()) or write(df, name))
+    # Made-up shoppers: the first two buy every 10 and every 5 or 15 days, the third stopped long ago.
+    days = {1: [0, 10, 20, 30], 2: [0, 5, 20, 25, 25, 40], 3: [-300, -290]}
+    rows = [(f"{c}-x-{i}", c, DAY + dt.timedelta(d), 8, 1, 5.0, 101) for c, ds in days.items() for i, d in enumerate(ds)]
+    people = spark.createDataFrame([(c, "a@b.example", "123", 1, 0, 1) for c in days],
+                                   "shopper_id long, email string, phone string, email_opt_in int, sms_opt_in int, call_opt_in int")
+    got = behaviour.refill_reminders(spark.createDataFrame(rows, LINE), people, masters[1], "2024-04-11").collect()
+    assert sorted(tuple(r)[:5] for r in got) == [(2, dt.date(2024, 4, 10), 10.0, dt.date(2024, 4, 20), 8)]
+    assert sizes == [1]
+
+
 def test_returns_take_the_latest_free_purchase(spark):
     r = random.Random(3)
     rows = [(f"{c}-{d:03}-{r.randrange(3)}", c, DAY + dt.timedelta(d), p, r.choice([1, 1, 2, -1, -1, 0]))
