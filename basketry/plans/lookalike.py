@@ -23,7 +23,7 @@ TELLING_DAYS = 10
 
 def _rhythms(lines: DataFrame) -> DataFrame:
     """Digest of the days between the invoice dates of every customer with ``TELLING_DAYS`` dates or more."""
-    days = lines.select("customer_id", "invoice_date").distinct().groupBy("customer_id") \
+    days = lines.select("customer_id", "invoice_date").repartition("customer_id").distinct().groupBy("customer_id") \
         .agg(F.array_sort(F.collect_list("invoice_date")).alias("_days")).where(F.size("_days") >= TELLING_DAYS)
     since_first = F.transform("_days", lambda d: F.datediff(d, F.col("_days")[0]).cast("string"))
     return days.select("customer_id", F.sha2(F.array_join(since_first, ","), 256).alias("_rhythm"),
@@ -41,17 +41,19 @@ def generate_lookalike_sales(lines: DataFrame, shoppers: DataFrame, products: Da
     A shopper's purchase days, at most one row per calendar day, and an invoice's products must fit in a task.
     """
     spark = lines.sparkSession
-    baskets = written(lines.where("quantity > 0").groupBy("customer_id", "invoice_id").agg(
-        F.min("invoice_date").alias("invoice_date"), F.min("store_id").alias("store_id"),
-        F.sort_array(F.collect_list("product_id")).alias("products")), "baskets")
     in_order = Window.partitionBy("customer_id").orderBy("invoice_date")
-    days = written(baskets.groupBy("customer_id", "invoice_date").agg(F.count(F.lit(1)).alias("_invoices"))
-                   .withColumns({"_gap": F.datediff("invoice_date", F.lag("invoice_date").over(in_order)),
-                                 "_day": F.row_number().over(in_order)}), "purchase_days")
+    # Dealt by customer once, for the baskets and for the order of their days.
+    baskets = lines.where("quantity > 0").select("customer_id", "invoice_id", "invoice_date", "store_id", "product_id") \
+        .repartition("customer_id").groupBy("customer_id", "invoice_id").agg(
+            F.min("invoice_date").alias("invoice_date"), F.min("store_id").alias("store_id"),
+            F.sort_array(F.collect_list("product_id")).alias("products"))
+    baskets = written(baskets.withColumn("_day", F.dense_rank().over(in_order)), "baskets")
+    days = written(baskets.select("customer_id", "invoice_date", "_day").repartition("customer_id")
+                   .groupBy("customer_id", "invoice_date", "_day").agg(F.count(F.lit(1)).alias("_invoices"))
+                   .withColumn("_gap", F.datediff("invoice_date", F.lag("invoice_date").over(in_order))), "purchase_days")
     stage = F.least("_day", F.lit(STAGES)).alias("_stage")
-    donors = written(group_number(
-        baskets.join(days, ["customer_id", "invoice_date"]).select(stage, "customer_id", "invoice_id", "store_id", "products"),
-        ["_stage"], [F.col("customer_id"), F.col("invoice_id")], "_pick").drop("customer_id", "invoice_id"), "donors")
+    donors = written(group_number(baskets.select(stage, "customer_id", "invoice_id", "store_id", "products"), ["_stage"],
+                                  [F.col("customer_id"), F.col("invoice_id")], "_pick").drop("customer_id", "invoice_id"), "donors")
     sizes = lookup(donors.groupBy("_stage").agg(F.count(F.lit(1)).alias("_size")))
 
     templates = written(number_by_order(shoppers.select(F.col("shopper_id").alias("_shopper")), [F.col("_shopper")], "_template"),
@@ -77,10 +79,13 @@ def generate_lookalike_sales(lines: DataFrame, shoppers: DataFrame, products: Da
     kept = match_returns(lines).agg(F.percentile_approx("days_kept", [k / 100 for k in range(101)], 10_000)).first()[0] or [1]
     key = ["customer_id", "invoice_id", "_line"]
     after = F.greatest(F.element_at(F.lit(kept), pick_index(uniform(seed, "kept", *key), F.lit(len(kept))) + 1), F.lit(1)).cast("int")
-    back = bought.where(uniform(seed, "return", *key) < returned / max(sold, 1)) \
-        .withColumn("invoice_date", F.date_add("invoice_date", after)).where(F.col("invoice_date") <= F.lit(end)) \
-        .withColumn("invoice_id", F.concat("invoice_id", F.lit("-"), F.date_format("invoice_date", "yyyyMMdd"), F.lit("r")))
-    moves = written(bought.withColumn("quantity", F.lit(1)).unionByName(back.withColumn("quantity", F.lit(-1))).drop("_line"), "moves")
+    # A line and its return come from one row, so the purchases are drawn once.
+    back = F.when(uniform(seed, "return", *key) < returned / max(sold, 1), F.date_add("invoice_date", after))
+    purchase = F.struct("invoice_date", "invoice_id", F.lit(1).alias("quantity"))
+    reversal = F.struct(F.col("_back").alias("invoice_date"), F.concat("invoice_id", F.lit("-"), F.date_format("_back", "yyyyMMdd"), F.lit("r"))
+                        .alias("invoice_id"), F.lit(-1).alias("quantity"))
+    both = F.when(F.col("_back") <= F.lit(end), F.array(purchase, reversal)).otherwise(F.array(purchase))
+    moves = written(bought.withColumn("_back", back).select("customer_id", "store_id", "product_id", F.inline(both)), "moves")
 
     known = _rhythms(moves).join(_rhythms(lines).select("_rhythm"), "_rhythm", "left_semi").select("customer_id", "_until")
     moves = moves.join(lookup(written(known, "known_rhythms")), "customer_id", "left") \

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 
 from basketry.operators.repair import repair_sales_fact
+from basketry.plans import lookalike
 from basketry.plans.lookalike import generate_lookalike_sales
 from basketry.sources.tables import read_table, written
 
@@ -61,3 +62,12 @@ def test_lookalike_sales_without_a_history(spark, small_dir):
     tables = [read_table(spark, small_dir, t) for t in ("invoice_lines", "shoppers", "product_master", "stores")]
     lines = repair_sales_fact(tables[0].limit(0), *tables[1:]).lines
     assert generate_lookalike_sales(lines, tables[1], tables[2], 5, 1).count() == 0
+
+
+def test_lookalike_purchases_are_drawn_once(spark, small_dir, monkeypatch):
+    plans, write = {}, lookalike.written
+    monkeypatch.setattr(lookalike, "written", lambda df, name: plans.update(
+        {name: df._jdf.queryExecution().optimizedPlan().toString()}) or write(df, name))
+    tables = [read_table(spark, small_dir, t) for t in ("invoice_lines", "shoppers", "product_master", "stores")]
+    generate_lookalike_sales(repair_sales_fact(*tables).lines, tables[1], tables[2], 5, 1)
+    assert plans["moves"].count("posexplode(products") == 1
