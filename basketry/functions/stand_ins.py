@@ -21,22 +21,19 @@ HIGH = (1 << 31) - 1
 
 def _permuted(value: Column, secret: str, back: bool) -> Column:
     keys = [hmac.new(secret.encode(), f"round {i}".encode(), hashlib.sha256).hexdigest() for i in range(ROUNDS)]
-    rounds = [F.struct(F.lit(k).alias("key"), F.lit(LOW if i % 2 else HIGH).alias("bits")) for i, k in enumerate(keys)]
+    rounds = [(k, LOW if i % 2 else HIGH) for i, k in enumerate(keys)]
     # A negative number stands for its complement, so that ids from 0 up get stand-ins from 0 up.
-    body = F.when(value < 0, -1 - value).otherwise(value)
+    # All is written without arrays and conditions: Spark then compiles it and computes each step once.
+    sign = F.shiftright(value, 63)
+    body = value.bitwiseXOR(sign)
     high, low = F.shiftright(body, 32), body.bitwiseAND(F.lit(LOW))
-    halves = [low, high] if back else [high, low]
-
-    def step(both, r):
-        digest = F.sha2(F.concat_ws("|", r["key"], both["other"].cast("string")), 256)
-        mixed = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint").bitwiseAND(r["bits"])
-        return F.struct(both["other"].alias("turn"), both["turn"].bitwiseXOR(mixed).alias("other"))
-
-    start = F.struct(halves[0].alias("turn"), halves[1].alias("other"))
-    done = F.aggregate(F.array(*(rounds[::-1] if back else rounds)), start, step)
-    high, low = (done["other"], done["turn"]) if back else (done["turn"], done["other"])
-    out = F.shiftleft(high, 32).bitwiseOR(low)
-    return F.when(value < 0, -1 - out).otherwise(out)
+    turn, other = (low, high) if back else (high, low)
+    for key, bits in rounds[::-1] if back else rounds:
+        digest = F.sha2(F.concat(F.lit(f"{key}|"), other.cast("string")), 256)
+        mixed = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint").bitwiseAND(F.lit(bits))
+        turn, other = other, turn.bitwiseXOR(mixed)
+    high, low = (other, turn) if back else (turn, other)
+    return F.shiftleft(high, 32).bitwiseOR(low).bitwiseXOR(sign)
 
 
 def stand_in(value, secret: str) -> Column:

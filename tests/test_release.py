@@ -26,6 +26,11 @@ def test_stand_ins_are_unique_and_can_be_turned_back(spark):
     assert abs(rising - 0.5) < 0.05 and min(row) < 2**58 and max(row) > 2**62
 
 
+def test_stand_ins_need_no_array_functions(spark):
+    # Spark interprets these call by call, which took most of the time of a release.
+    assert "aggregate" not in str(stand_in("id", "a")).lower()
+
+
 def test_readers_see_the_last_complete_version(spark, scratch_dir):
     assert versions.published(spark, scratch_dir) is None
     table = lambda n: spark.createDataFrame([(n,)], "n int")
