@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from basketry.functions.arrays import weighted_position
+from basketry.functions.arrays import array_total, position_among, weight_marks, weighted_position
 from basketry.operators import lifecycle
 from basketry.plans import reports
 
@@ -208,11 +208,21 @@ def test_activity_parity_ratio(spark, profiles):
     assert got[3].observed_invoices == 0 and got[3].ratio == 0.0
 
 
-@pytest.mark.parametrize("weights,u,want", [
+WEIGHTED = [
     ([2.0, 1.0, 1.0], 0.0, 1), ([2.0, 1.0, 1.0], 0.5, 1), ([2.0, 1.0, 1.0], 0.6, 2), ([2.0, 1.0, 1.0], 0.9, 3),
     ([0.0, 1.0], 0.0, 1), ([0.0, 1.0], 0.01, 2), ([1.0, 0.0, 1.0], 0.5, 1), ([1.0, 0.0, 1.0], 0.51, 3),
     ([], 0.3, None), ([0.0, 0.0], 0.3, None), ([-1.0, 0.5], 0.3, None),
-])
+]
+
+
+@pytest.mark.parametrize("weights,u,want", WEIGHTED)
 def test_weighted_position(spark, weights, u, want):
     df = spark.createDataFrame([(weights, u)], "w array<double>, u double")
     assert df.select(weighted_position("w", "u").alias("k")).first().k == want
+
+
+def test_positions_among_marks_are_weighted_positions(spark):
+    rows = [(w, u) for w, u, _ in WEIGHTED] + [([3.0, -2.0, 1.5, 0.5], i / 16) for i in range(16)]
+    df = spark.createDataFrame(rows, "w array<double>, u double").select(
+        weighted_position("w", "u").alias("want"), position_among(weight_marks("w"), F.col("u") * array_total("w")).alias("got"))
+    assert all(r.want == r.got for r in df.collect())

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from basketry.functions import keys
 from basketry.functions.arrays import weighted_position
+from basketry.functions.draws import joint_key, uniform
 from basketry.functions.keys import dealt, dense_number, group_number, row_key, running_total
+from basketry.operators.baskets import invoice_id_col
 from basketry.operators.sampling import sample_exact
 
 ROWS = 400_000
@@ -76,3 +78,15 @@ def test_tasks_grow_in_number_and_not_in_size(spark, monkeypatch):
 
 def test_a_weighted_draw_is_computed_once():
     assert str(weighted_position("weights", F.col("draw"))).count("draw") == 1
+
+
+def test_a_joint_key_gives_the_draws_of_its_parts(spark):
+    rows = spark.range(50).withColumn("day", F.expr("date '2024-02-27' + cast(id as int)"))
+    drawn = rows.select(uniform(7, "a", F.col("id"), F.col("day"), F.lit(1)).alias("parts"),
+                        uniform(7, "a", joint_key("id", "day", F.lit(1))).alias("joint")).collect()
+    assert all(r.parts == r.joint for r in drawn) and len({r.joint for r in drawn}) == 50
+
+
+def test_invoice_numbers_have_at_least_six_digits(spark):
+    rows = spark.createDataFrame([(5, 7), (-5, 1234567)], "c long, n long").withColumn("d", F.lit("2024-03-01").cast("date"))
+    assert [r[0] for r in rows.select(invoice_id_col("c", "d", "n")).collect()] == ["5-20240301-000007", "-5-20240301-1234567"]

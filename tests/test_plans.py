@@ -37,6 +37,13 @@ def test_days_are_drawn_after_an_explicit_shopper_partitioning(spark, small_dir,
     assert not any("Exchange hashpartitioning" in line for line in lines[gather:expand])
 
 
+def test_products_of_lines_are_drawn_outside_array_functions(spark, small_dir, capsys):
+    # Spark compiles draws in columns, but interprets those inside an array function call by call.
+    plan = physical_plan(runs.generate_sales(spark, small_dir), capsys)
+    drawn = [line for line in plan.splitlines() if "refill_pick" in line]
+    assert drawn and not [line for line in drawn if "Generate" in line or "lambda" in line]
+
+
 @pytest.mark.parametrize("job", [
     "generate_sales", "flag_devices", "explode_lines", "generate_items", "price_catalog", "generate_customers",
     "pseudonymize_customers", "expected_customer_activity", "dataset_integrity_report", "basket_composition",
