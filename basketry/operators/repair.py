@@ -29,11 +29,21 @@ class RepairedFact(NamedTuple):
 
 
 def invoice_id_date() -> F.Column:
-    """The date in an ``invoice_id`` of the form customer_id-yyyyMMdd-number, else NULL."""
+    """The date in an ``invoice_id`` of the form customer_id-yyyyMMdd-number, else NULL.
+
+    Most ids hold the line's ``invoice_date``. That takes a comparison; only other ids are parsed.
+    """
+    day, customer, one = F.col("invoice_date"), F.col("customer_id").cast("string"), F.lit("1")
+    digits = F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
+    number = F.substring_index("invoice_id", "-", -1)
+    same = F.col("invoice_id") == F.concat(customer, F.lit("-"), digits.cast("string"), F.lit("-"), number)
+    # Between two ones a cast accepts digits alone, and six of them make at least 10^7.
+    same &= (F.concat(one, number, one).try_cast("bigint") >= 10**7) & F.year(day).between(1000, 9999)
+
     tail = F.substring_index("invoice_id", "-", -2)
-    day = F.concat_ws("-", F.substring(tail, 1, 4), F.substring(tail, 5, 2), F.substring(tail, 7, 2))
-    own = F.col("invoice_id") == F.concat(F.col("customer_id").cast("string"), F.lit("-"), tail)
-    return F.when(own & tail.rlike(DATE_AND_NUMBER), day.try_cast("date"))
+    parsed = F.concat_ws("-", F.substring(tail, 1, 4), F.substring(tail, 5, 2), F.substring(tail, 7, 2))
+    own = F.col("invoice_id") == F.concat(customer, F.lit("-"), tail)
+    return F.when(same, day).when(own & tail.rlike(DATE_AND_NUMBER), parsed.try_cast("date"))
 
 
 def repair_sales_fact(lines: DataFrame, shoppers: DataFrame, products: DataFrame, stores: DataFrame) -> RepairedFact:

@@ -41,6 +41,27 @@ def test_repair_accounts_for_every_line(spark, masters):
     assert sorted(r.reasons for r in quarantine) == [["bad_id"]] * 3 + [["unknown_customer", "unknown_product", "unknown_store"]]
 
 
+def test_ids_that_hold_the_delivered_date_are_compared_instead_of_parsed(spark, monkeypatch):
+    def dates(rows):
+        ids = spark.createDataFrame(rows, "invoice_id string, customer_id long, invoice_date date")
+        return [r[0] for r in ids.select(repair.invoice_id_date()).collect()]
+
+    def line(tail, customer=5, day=DAY):
+        return f"{customer}-{tail}", customer, day
+
+    agreeing = [line("20240301-000001"), line("20240301-1234567"), line("20240301-000001", customer=-5)]
+    long_number, other_day = line("20240301-" + "0" * 30), line("20240229-000001")
+    # Made-up ids with one fault each.
+    faulty = [line(tail) for tail in (
+        "20240301-00001", "20240301-", "20240301-+00001", "20240301- 000001", "20240301-000001 ", "20240301-00001.5", "20240301-000001\n",
+        "20240301-x-000001", "20240301--000001", "20240230-000001", "2024031-000001")]
+    faulty += [("6-20240301-000001", 5, DAY), ("20240301-000001", None, DAY), line("9990301-000001", day=dt.date(999, 3, 1))]
+    assert dates([*agreeing, long_number, other_day, line("20240301-000001", day=None), *faulty]) == \
+        [DAY] * 4 + [dt.date(2024, 2, 29), DAY] + [None] * len(faulty)
+    monkeypatch.setattr(repair, "DATE_AND_NUMBER", "never")
+    assert dates([*agreeing, other_day]) == [DAY] * 3 + [None]
+
+
 def test_repair_joins_exceptions_instead_of_the_customer_master(spark, masters, monkeypatch):
     shipped = []
     monkeypatch.setattr(repair, "lookup", lambda df: shipped.append(set(df.columns) & {"customer_id"} and df.count()) or df)
